@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each file `<query>.sql` computes what the query of that name returns,
+over the input tables registered as views under their own names.  The
+tests compare the Spark query with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    out = {}
+    for f in sorted(resources.files(__package__).iterdir()):
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text(encoding="utf-8")
+    return out
