@@ -83,3 +83,237 @@ def apply_edits(s1: dict[str, list[dict]], edits: pd.DataFrame, before) -> dict[
         "reviews": list(reviews.values()),
         "locations": list(locations.values()),
     }
+
+
+# ---- warehouse and star, one row at a time ----------------------------------------
+
+OPEN = None  # set by callers to the open end timestamp
+
+WH_TRACKED = {
+    "categories": ("categories_sk", "category_id", ("category_name",)),
+    "users": ("users_sk", "user_id", ("user_name",)),
+    "products": ("products_sk", "product_id", ("product_name", "category_sk", "discounted_price",
+                                                "actual_price", "discount_percentage", "rating",
+                                                "rating_count", "about_product", "product_link",
+                                                "currency")),
+    "reviews": ("reviews_sk", "review_id", ("product_sk", "user_sk", "review_title", "review_content")),
+    "locations": ("locations_sk", "location_id", ("product_sk", "country", "city")),
+}
+
+
+def _stamp(row, t, run_id, source_id, open_end):
+    row.update(start_date=t, end_date=open_end, source_id=source_id, insert_id=run_id, update_id=None)
+    return row
+
+
+def _open(rows, open_end):
+    return [r for r in rows if r["end_date"] == open_end]
+
+
+def _max(rows, sk):
+    return max((r[sk] for r in rows), default=0)
+
+
+def _snapshot(table, src, parents, open_end):
+    """Source rows with parent keys resolved against open versions; resolved flag."""
+    out = {}
+    if table == "categories":
+        for r in src["categories"]:
+            out[r["category_id"]] = (dict(category_name=r["category_name"]), True)
+    elif table == "users":
+        for r in src["users"]:
+            out[r["user_id"]] = (dict(user_name=r["user_name"]), True)
+    elif table == "products":
+        cat = {c["category_id"]: c["categories_sk"] for c in _open(parents["categories"], open_end)}
+        for r in src["products"]:
+            sk = cat.get(r["category_id"])
+            d = {k: r[k] for k in WH_TRACKED["products"][2] if k != "category_sk"}
+            d["category_sk"] = sk
+            out[r["product_id"]] = (d, sk is not None)
+    elif table == "reviews":
+        prod = {p["product_id"]: p["products_sk"] for p in _open(parents["products"], open_end)}
+        usr = {u["user_id"]: u["users_sk"] for u in _open(parents["users"], open_end)}
+        for r in src["reviews"]:
+            psk, usk = prod.get(r["product_id"]), usr.get(r["user_id"])
+            out[r["review_id"]] = (dict(product_sk=psk, user_sk=usk, review_title=r["review_title"],
+                                        review_content=r["review_content"]),
+                                   psk is not None and usk is not None)
+    elif table == "locations":
+        prod = {p["product_id"]: p["products_sk"] for p in _open(parents["products"], open_end)}
+        for r in src["locations"]:
+            psk = prod.get(r["product_id"])
+            out[r["location_id"]] = (dict(product_sk=psk, country=r["country"], city=r["city"]),
+                                     psk is not None)
+    return out
+
+
+def full_load(src, staged, t, run_id, bases, open_end):
+    h = {}
+    for table in ("categories", "users", "products", "reviews", "locations"):
+        sk, key, _tr = WH_TRACKED[table]
+        snap = _snapshot(table, src, h, open_end)
+        rows = []
+        for i, k in enumerate(sorted(k for k, (_d, ok) in snap.items() if ok), 1):
+            rows.append(_stamp({sk: bases[table] + i, key: k, **snap[k][0]}, t, run_id, 1, open_end))
+        h[table] = rows
+    usd = [s for s in staged if s["base_currency"] == "USD" and s["fetched_at"] < t]
+    pairs = sorted((p["product_id"], s["fetched_at"], p["products_sk"], s["rate"])
+                   for p in h["products"] for s in usd if s["target_currency"] == p["currency"])
+    h["exchange_rates"] = [_stamp({"exchange_rates_sk": bases["exchange_rates"] + i, "product_sk": psk,
+                                   "fetched_at": f, "rate_to_base": rate}, t, run_id, 2, open_end)
+                           for i, (_pid, f, psk, rate) in enumerate(pairs, 1)]
+    return h
+
+
+def _merge(table, hist, snap, t, run_id, open_end):
+    sk, key, tracked = WH_TRACKED[table]
+    out, inserts = [], []
+    open_keys = {}
+    for r in hist:
+        if r["end_date"] != open_end:
+            out.append(dict(r))
+            continue
+        open_keys[r[key]] = r
+        s = snap.get(r[key])
+        if s is None:
+            out.append(dict(r, end_date=t, update_id=run_id))
+        elif not s[1]:
+            out.append(dict(r))
+        elif any(r[c] != s[0][c] for c in tracked):
+            out.append(dict(r, end_date=t, update_id=run_id))
+            inserts.append(r[key])
+        else:
+            out.append(dict(r))
+    inserts += [k for k, (_d, ok) in snap.items() if ok and k not in open_keys]
+    base = _max(hist, sk)
+    for i, k in enumerate(sorted(inserts), 1):
+        out.append(_stamp({sk: base + i, key: k, **snap[k][0]}, t, run_id, 1, open_end))
+    return out
+
+
+def incremental_load(hist, src, staged, t, open_end):
+    ids = [x for rows in hist.values() for r in rows for x in (r["insert_id"], r["update_id"])
+           if x is not None]
+    run_id = max(ids, default=0) + 1
+    h = {}
+    for table in ("categories", "users", "products", "reviews", "locations"):
+        h[table] = _merge(table, hist[table], _snapshot(table, src, h, open_end), t, run_id, open_end)
+    usd = [s for s in staged if s["base_currency"] == "USD" and s["fetched_at"] < t]
+    latest = {}
+    for s in usd:
+        cur = latest.get(s["target_currency"])
+        if cur is None or (s["fetched_at"], s["rate"]) > cur:
+            latest[s["target_currency"]] = (s["fetched_at"], s["rate"])
+    p_open = {p["product_id"]: p["products_sk"] for p in _open(h["products"], open_end)}
+    wanted = {p["product_id"]: (p_open[p["product_id"]], *latest[p["currency"]])
+              for p in src["products"] if p["currency"] in latest and p["product_id"] in p_open}
+    rates = [dict(r) for r in hist["exchange_rates"]]
+    top = {}
+    for r in _open(rates, open_end):
+        cur = top.get(r["product_sk"])
+        if cur is None or (r["fetched_at"], r["exchange_rates_sk"]) > (cur["fetched_at"], cur["exchange_rates_sk"]):
+            top[r["product_sk"]] = r
+    sk_to_id = {p["products_sk"]: p["product_id"] for p in h["products"]}
+    close, inserts = set(), []
+    for pid, (psk, f, rate) in wanted.items():
+        w = top.get(psk)
+        if w is None or (w["fetched_at"], w["rate_to_base"]) != (f, rate):
+            inserts.append((psk, f, rate))
+            if w is not None:
+                close.add(w["exchange_rates_sk"])
+    for psk, w in top.items():
+        if sk_to_id.get(psk) not in wanted:
+            close.add(w["exchange_rates_sk"])
+    for r in rates:
+        if r["exchange_rates_sk"] in close:
+            r.update(end_date=t, update_id=run_id)
+    base = _max(hist["exchange_rates"], "exchange_rates_sk")
+    for i, (psk, f, rate) in enumerate(sorted(inserts), 1):
+        rates.append(_stamp({"exchange_rates_sk": base + i, "product_sk": psk, "fetched_at": f,
+                             "rate_to_base": rate}, t, run_id, 2, open_end))
+    h["exchange_rates"] = rates
+    return h, run_id
+
+
+def _dim_rows(h, open_end):
+    o = {t: _open(h[t], open_end) for t in h}
+    return {
+        "dim_date": sorted({r["start_date"].date() for r in o["exchange_rates"]}),
+        "dim_category": sorted({(r["category_id"], r["category_name"]) for r in o["categories"]}),
+        "dim_product": sorted({(r["product_id"], r["product_name"]) for r in o["products"]}),
+        "dim_location": sorted({(r["location_id"], r["country"], r["city"]) for r in o["locations"]},
+                               key=lambda x: x[0]),
+    }
+
+
+def _date_row(sk, d):
+    return {"date_sk": sk, "full_date": d, "year": d.year, "quarter": (d.month - 1) // 3 + 1,
+            "month": d.month, "day": d.day, "day_of_week": (d.weekday() + 1) % 7}
+
+
+def _dim_dict(name, sk, v):
+    if name == "dim_date":
+        return _date_row(sk, v)
+    cols = {"dim_category": ("category_sk", "category_id", "category_name"),
+            "dim_product": ("product_sk", "product_id", "product_name"),
+            "dim_location": ("location_sk", "location_id", "country", "city")}[name]
+    return dict(zip(cols, (sk, *v)))
+
+
+_NATURAL = {"dim_date": "full_date", "dim_category": "category_id", "dim_product": "product_id",
+            "dim_location": "location_id"}
+_SK = {"dim_date": "date_sk", "dim_category": "category_sk", "dim_product": "product_sk",
+       "dim_location": "location_sk"}
+
+
+def _facts(h, dims, open_end):
+    o = {t: _open(h[t], open_end) for t in h}
+    prods = {p["products_sk"]: p for p in o["products"]}
+    cats = {c["categories_sk"]: c for c in o["categories"]}
+    locs = {}
+    for loc in o["locations"]:
+        locs.setdefault(loc["product_sk"], []).append(loc)
+    key = {n: {r[_NATURAL[n]]: r[_SK[n]] for r in dims[n]} for n in _NATURAL}
+    out = []
+    for r in o["exchange_rates"]:
+        p = prods.get(r["product_sk"])
+        if p is None or p["category_sk"] not in cats:
+            continue
+        for loc in locs.get(p["products_sk"], []):
+            out.append(dict(date_sk=key["dim_date"][r["start_date"].date()],
+                            product_sk=key["dim_product"][p["product_id"]],
+                            category_sk=key["dim_category"][cats[p["category_sk"]]["category_id"]],
+                            location_sk=key["dim_location"][loc["location_id"]],
+                            actual_price=p["actual_price"], discounted_price=p["discounted_price"],
+                            discount_percentage=p["discount_percentage"], currency=p["currency"],
+                            rate_to_base=r["rate_to_base"], _order=(p["product_id"], loc["location_id"],
+                                                                    r["fetched_at"], r["exchange_rates_sk"])))
+    return out
+
+
+def star_full(h, open_end):
+    rows = _dim_rows(h, open_end)
+    dims = {n: [_dim_dict(n, i, v) for i, v in enumerate(vals, 1)] for n, vals in rows.items()}
+    facts = sorted(_facts(h, dims, open_end), key=lambda f: f["_order"])
+    dims["fact_pricing"] = [dict({k: v for k, v in f.items() if k != "_order"}, pricing_sk=i)
+                            for i, f in enumerate(facts, 1)]
+    return dims
+
+
+def star_incremental(star, h, open_end):
+    rows = _dim_rows(h, open_end)
+    out = {n: list(v) for n, v in star.items()}
+    for n, vals in rows.items():
+        have = {r[_NATURAL[n]] for r in star[n]}
+        base = max((r[_SK[n]] for r in star[n]), default=0)
+        nat = (lambda v: v) if n == "dim_date" else (lambda v: v[0])
+        new = [v for v in vals if nat(v) not in have]
+        out[n] += [_dim_dict(n, base + i, v) for i, v in enumerate(new, 1)]
+    stored = {(f["date_sk"], f["product_sk"], f["location_sk"]) for f in star["fact_pricing"]}
+    cands = sorted((f for f in _facts(h, out, open_end)
+                    if (f["date_sk"], f["product_sk"], f["location_sk"]) not in stored),
+                   key=lambda f: f["_order"])
+    base = max((f["pricing_sk"] for f in star["fact_pricing"]), default=0)
+    out["fact_pricing"] = star["fact_pricing"] + [
+        dict({k: v for k, v in f.items() if k != "_order"}, pricing_sk=base + i) for i, f in enumerate(cands, 1)]
+    return out
