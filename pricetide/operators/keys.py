@@ -4,23 +4,23 @@
 funnelling the table through one task: rows are range-partitioned on the
 order, sorted within each partition and checkpointed together with their
 partition id and position.  Only the per-partition row counts (one number
-per partition) are combined into offsets, which are broadcast back.  With
-a total order the keys equal a global ROW_NUMBER, and because the
-positions are checkpointed they do not change if a stage is recomputed.
+per partition) reach the driver, which turns them into running offsets
+that go back into the plan as a literal array.  With a total order the
+keys equal a global ROW_NUMBER, and because the positions are
+checkpointed they do not change if a stage is recomputed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.session import ensure_checkpoint_dir
 
 _PID = "_key_part"
 _POS = "_key_pos"
-_OFF = "_key_offset"
 
 
 def _partitions(df: DataFrame) -> int:
@@ -39,16 +39,18 @@ def assign_keys(df: DataFrame, key: str, order: list[Column | str], base: int =
                 F.monotonically_increasing_id().alias(_POS))
         .checkpoint(eager=True)
     )
-    counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    # At most one row per partition: a bounded side to broadcast.
-    offsets = counts.select(
-        _PID, (F.sum("_n").over(Window.orderBy(_PID)) - F.col("_n")).alias(_OFF))
+    # One count per partition: bounded by the partition count, not the data.
+    counts = {r[0]: r[1] for r in staged.groupBy(_PID).count().collect()}
+    offsets, running = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(pid, 0)
+    if not offsets:
+        return staged.withColumn(key, F.lit(None).cast("long")).drop(_PID, _POS)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return (
-        staged.join(F.broadcast(offsets), _PID)
-        .withColumn(key, (F.lit(base).cast("long") + F.col(_OFF) + local + 1).cast("long"))
-        .drop(_PID, _POS, _OFF)
-    )
+    return (staged.withColumn(key, (F.lit(base).cast("long") + offset + local + 1).cast("long"))
+            .drop(_PID, _POS))
 
 
 def max_value(df: DataFrame, column: str) -> int:

@@ -9,8 +9,10 @@ Requests are answered in bulk, without pairing every request with every
 row.  Each request is matched through one equi-join on its most selective
 filter: the product-name list if it has one, else cities, categories,
 countries, and only for a request with no list, its days (the date range
-clipped to the view's dates and exploded to one row per day).  The
-remaining conditions are then checked on the joined pairs.  The per-request
+clipped to the view's dates and exploded to one row per day).  All
+requests share one join against the view unpivoted to (filter, value)
+keys, so the view is read once.  The remaining conditions are then
+checked on the joined pairs.  The per-request
 aggregates first collapse the view into cells of (date, category,
 product name, country, city) with exact decimal sums and counts, so the
 pairs they form are request x cell, not request x fact row.
@@ -80,7 +82,7 @@ def request_predicate() -> Column:
     return cond
 
 
-def _drive(requests: DataFrame) -> Column:
+def _drive() -> Column:
     choice = F.lit("dates")
     for name in reversed(DRIVE_ORDER):
         choice = F.when(F.col(name).isNotNull(), F.lit(name)).otherwise(choice)
@@ -91,29 +93,32 @@ def match_requests(frame: DataFrame, requests: DataFrame) -> DataFrame:
     """(request, frame row) pairs that the request keeps: request columns plus frame columns.
 
     `frame` carries full_date and the four filter columns (view rows or
-    aggregated cells).  Every pair comes from exactly one branch.
+    aggregated cells).  Each frame row is unpivoted to one (kind, value)
+    probe key per filter it can be reached by, each request to one probe
+    key per entry of its driving list (or per day of its clipped range),
+    and both meet in a single equi-join; the full predicate then checks the
+    other conditions.  Every pair comes from exactly one probe key.
     """
-    req = normalize_requests(requests).withColumn("_drive", _drive(requests))
+    req = normalize_requests(requests).withColumn("_drive", _drive())
     req_cols = [c for c in req.columns if c != "_drive"]
-    branches = []
-    for name, column in FILTERS:
-        if name not in DRIVE_ORDER:
-            continue
-        probes = (req.filter(F.col("_drive") == name)
-                  .select(*req_cols, F.explode(F.col(name)).alias("_probe")))
-        branches.append(probes.join(frame, probes["_probe"] == frame[column]).drop("_probe"))
-    # Two scalars: the view's first and last date bound the exploded days.
+    # Two scalars: the frame's first and last date bound the exploded days.
     lo, hi = frame.agg(F.min("full_date"), F.max("full_date")).first()
-    dated = (req.filter(F.col("_drive") == "dates")
-             .withColumn("_from", F.greatest("date_from", F.lit(lo).cast("date")))
-             .withColumn("_to", F.least("date_to", F.lit(hi).cast("date"))))
-    days = F.when(F.col("_from") <= F.col("_to"), F.sequence("_from", "_to")) \
-        .otherwise(F.array().cast("array<date>"))
-    probes = dated.select(*req_cols, F.explode(days).alias("_day"))
-    branches.append(probes.join(frame, probes["_day"] == frame["full_date"]).drop("_day"))
-    pairs = branches[0]
-    for b in branches[1:]:
-        pairs = pairs.unionByName(b)
+    lo_c, hi_c = F.lit(lo).cast("date"), F.lit(hi).cast("date")
+    start, stop = F.greatest("date_from", lo_c), F.least("date_to", hi_c)
+    days = F.transform(
+        F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>")),
+        lambda d: d.cast("string"))
+    probe_values = F.when(F.col("_drive") == "dates", days)
+    for name in DRIVE_ORDER:
+        probe_values = probe_values.when(F.col("_drive") == name, F.col(name))
+    probes = req.select(*req_cols, F.col("_drive").alias("_kind"),
+                        F.explode(probe_values).alias("_value"))
+    keys = [F.struct(F.lit(name).alias("k"), F.col(col).alias("v"))
+            for name, col in FILTERS if name in DRIVE_ORDER]
+    keys.append(F.struct(F.lit("dates").alias("k"), F.col("full_date").cast("string").alias("v")))
+    reach = frame.select("*", F.explode(F.array(*keys)).alias("_probe")).select(
+        *frame.columns, F.col("_probe.k").alias("_kind"), F.col("_probe.v").alias("_value"))
+    pairs = probes.join(reach, ["_kind", "_value"]).drop("_kind", "_value")
     return pairs.filter(request_predicate())
 
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -151,19 +150,30 @@ PRICING_VIEW = _s(
 BOOLEAN = BooleanType()
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(df: DataFrame, schema: StructType, extra: tuple[str, ...] = ()) -> DataFrame:
     """Select exactly the schema's columns, in order, cast to the declared types.
 
     A column the frame lacks becomes a typed NULL, so a frame built from an
     older or narrower input still lands in the declared layout.  `extra`
-    columns are carried along unchanged after the declared ones.
+    columns are carried along unchanged after the declared ones.  A frame
+    already in the layout is returned as it is; otherwise the projection is
+    sent to the JVM as one list of SQL expressions.
     """
-    have = set(df.columns)
-    cols: list[Column] = []
+    current = df.schema
+    if not extra and [(f.name, f.dataType) for f in current.fields] == \
+            [(f.name, f.dataType) for f in schema.fields]:
+        return df
+    have = set(current.fieldNames())
+    exprs = []
     for f in schema.fields:
-        c = F.col(f.name) if f.name in have else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols, *extra)
+        src = _quote(f.name) if f.name in have else "NULL"
+        exprs.append(f"CAST({src} AS {f.dataType.simpleString()}) AS {_quote(f.name)}")
+    exprs += [_quote(c) for c in extra]
+    return df.selectExpr(*exprs)
 
 
 def empty(spark, schema: StructType) -> DataFrame:

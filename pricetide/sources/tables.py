@@ -37,8 +37,10 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return empty(self.spark, schema)
-        df = self.spark.read.parquet(self.path(name))
-        return conform(df, schema) if schema is not None else df
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        # The declared schema saves reading file footers to infer one.
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, schema: StructType | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
