@@ -41,14 +41,22 @@ class RefreshResult:
         return out
 
 
+_DIM_SOURCE = {"dim_category": "categories", "dim_product": "products", "dim_location": "locations"}
+
+
 def daily_refresh(history: TableStore, source: TableStore, staged: DataFrame, load_ts: dt.datetime,
-                  warehouse_out: TableStore, star_store: TableStore) -> RefreshResult:
+                  warehouse_out: TableStore, star_store: TableStore,
+                  unchanged_sources: frozenset[str] = frozenset()) -> RefreshResult:
     """Merge the warehouse into `warehouse_out`, then append the star in place.
 
     The star step only runs when the warehouse step returned; an error in
     the merge propagates before anything is appended to the star.
+    `unchanged_sources` is passed to the merge (see there); dimensions whose
+    warehouse table then gained no versions are not searched for new rows.
     """
     summary = [tuple(r) for r in warehouse_incremental_load(
-        history, source, staged, load_ts, warehouse_out).collect()]
-    star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store).collect()]
+        history, source, staged, load_ts, warehouse_out, unchanged_sources).collect()]
+    moved = {t: int(c) + int(i) for t, _tot, _o, c, i, _r in summary}
+    quiet = frozenset(d for d, t in _DIM_SOURCE.items() if unchanged_sources and moved[t] == 0)
+    star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store, quiet).collect()]
     return RefreshResult(run_id=int(summary[0][5]), warehouse=summary, star=star_summary)

@@ -152,13 +152,16 @@ def star_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     return out
 
 
-def dimension_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def dimension_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
+                      skip: frozenset[str] = frozenset()) -> dict[str, DataFrame]:
     """New dimension rows: natural keys the stored dimension does not hold."""
     rows = dimension_rows(warehouse)
     natural = {"dim_date": "full_date", "dim_category": "category_id",
                "dim_product": "product_id", "dim_location": "location_id"}
     out = {}
     for t in DIMENSIONS:
+        if t in skip:
+            continue
         unseen = rows[t].join(star[t].select(natural[t]), natural[t], "left_anti")
         base = max_value(star[t], S.STAR_TABLES[t].fieldNames()[0])
         out[t] = key_dimension(t, unseen, base)
@@ -177,20 +180,26 @@ def fact_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
     return key_facts(new, max_value(star["fact_pricing"], "pricing_sk"))
 
 
-def star_incremental_load(warehouse_store: TableStore, star_store: TableStore) -> DataFrame:
+def star_incremental_load(warehouse_store: TableStore, star_store: TableStore,
+                          unchanged: frozenset[str] = frozenset()) -> DataFrame:
     """Job: append unseen dimension rows, then new facts; never change stored rows.
 
     New rows are computed and materialized (the key assignment checkpoints
     them) before they are appended to the tables they were computed from.
-    A rerun on the same inputs appends nothing.  Returns
+    A rerun on the same inputs appends nothing.  `unchanged` names
+    dimensions whose warehouse table gained no versions since the last
+    append, so they cannot have unseen rows.  Returns
     (table_name, appended_rows, row_count).
     """
     spark = star_store.spark
     wh = _warehouse(warehouse_store)
     star = read_star(star_store)
     appended = {}
-    dim_new = dimension_appends(star, wh)
+    dim_new = dimension_appends(star, wh, skip=unchanged)
     for t in DIMENSIONS:
+        if t not in dim_new:
+            appended[t] = 0
+            continue
         appended[t] = dim_new[t].count()
         if appended[t]:
             star_store.append(dim_new[t], t, S.STAR_TABLES[t])

@@ -180,35 +180,65 @@ def merge_rates(history: DataFrame, products_hist: DataFrame, source_products: D
     return updated.unionByName(new_rows)
 
 
+# Source tables whose rows each kind of change-log edit can alter.
+TOUCHED_BY = {
+    "categories": {("category", "insert")},
+    "users": {("user", "insert"), ("user", "update")},
+    "products": {("product", "insert"), ("product", "update"), ("product", "delete")},
+    "reviews": {("review", "insert"), ("product", "delete")},
+    "locations": {("location", "insert"), ("product", "delete")},
+}
+PARENTS = {"categories": (), "users": (), "products": ("categories",),
+           "reviews": ("products", "users"), "locations": ("products",)}
+
+
+def changed_rows(df: DataFrame, run_id: int) -> int:
+    """Rows this run closed or inserted."""
+    return int(df.agg(F.count_if((F.col("update_id") == run_id) | (F.col("insert_id") == run_id)))
+               .first()[0])
+
+
 def warehouse_incremental_load(history_in: TableStore, source: TableStore, staged: DataFrame,
-                               load_ts: dt.datetime, out: TableStore) -> DataFrame:
+                               load_ts: dt.datetime, out: TableStore,
+                               unchanged_sources: frozenset[str] = frozenset()) -> DataFrame:
     """Job: merge the source snapshot and newest rates into new history.
 
     Reads `history_in`, writes every table to `out`.  One load time and one
     run id for the whole run; a run that changes nothing stores no id, so
-    the next run gets the same one.  Returns per-table counts.
+    the next run gets the same one.  `unchanged_sources` names source tables
+    known to equal the snapshot `history_in` was last merged with; such a
+    table whose parents gained no versions in this run cannot change, so
+    its history is carried over instead of merged.  Returns per-table counts.
     """
     spark = staged.sparkSession
     hist = read_history(history_in)
     run_id = run_id_of(hist)
-
-    def write(entity: Entity, df: DataFrame) -> DataFrame:
-        return out.write(df, entity.table, entity.schema)
-
-    src_cats = source.read("categories", S.CATEGORIES).withColumn("resolved", F.lit(True))
-    cats = write(CATEGORIES, merge(CATEGORIES, hist["categories"], src_cats, load_ts, run_id))
-    src_users = source.read("users", S.USERS).withColumn("resolved", F.lit(True))
-    users = write(USERS, merge(USERS, hist["users"], src_users, load_ts, run_id))
-    src_products = source.read("products", S.PRODUCTS)
-    prods = write(PRODUCTS, merge(PRODUCTS, hist["products"], resolve_products(src_products, cats),
-                                  load_ts, run_id))
-    write(REVIEWS, merge(REVIEWS, hist["reviews"],
-                         resolve_reviews(source.read("reviews", S.REVIEWS), prods, users),
-                         load_ts, run_id))
-    write(LOCATIONS, merge(LOCATIONS, hist["locations"],
-                           resolve_locations(source.read("locations", S.LOCATIONS), prods),
-                           load_ts, run_id))
-    write(RATES, merge_rates(hist["exchange_rates"], prods, src_products, staged, load_ts, run_id))
+    written: dict[str, DataFrame] = {}
+    moved: dict[str, bool] = {}
+
+    def snapshot(entity: Entity) -> DataFrame:
+        src = source.read(entity.table, S.SOURCE_TABLES[entity.table])
+        if entity is CATEGORIES or entity is USERS:
+            return src.withColumn("resolved", F.lit(True))
+        if entity is PRODUCTS:
+            return resolve_products(src, written["categories"])
+        if entity is REVIEWS:
+            return resolve_reviews(src, written["products"], written["users"])
+        return resolve_locations(src, written["products"])
+
+    for entity in (CATEGORIES, USERS, PRODUCTS, REVIEWS, LOCATIONS):
+        t = entity.table
+        carry = t in unchanged_sources and not any(moved[p] for p in PARENTS[t])
+        if carry:
+            written[t] = out.write(hist[t], t, entity.schema)
+            moved[t] = False
+        else:
+            written[t] = out.write(merge(entity, hist[t], snapshot(entity), load_ts, run_id),
+                                   t, entity.schema)
+            moved[t] = changed_rows(written[t], run_id) > 0 if unchanged_sources else True
+    out.write(merge_rates(hist["exchange_rates"], written["products"],
+                          source.read("products", S.PRODUCTS), staged, load_ts, run_id),
+              RATES.table, RATES.schema)
     return history_summary(spark, out, run_id)
 
 

@@ -317,3 +317,21 @@ def star_incremental(star, h, open_end):
     out["fact_pricing"] = star["fact_pricing"] + [
         dict({k: v for k, v in f.items() if k != "_order"}, pricing_sk=base + i) for i, f in enumerate(cands, 1)]
     return out
+
+
+def replay(s1, edits, staged, h1, x1, days, open_end):
+    """Rows (run_date, run_id, changed_rows, appended_facts, open_products, fact_rows)."""
+    import datetime as dt
+
+    h, x, rows = h1, x1, []
+    for day in days:
+        at = dt.datetime.combine(day, dt.time(1, 0))
+        src = apply_edits(s1, edits, at)
+        h, run_id = incremental_load(h, src, staged, at, open_end)
+        before = len(x["fact_pricing"])
+        x = star_incremental(x, h, open_end)
+        changed = sum(1 for rows_ in h.values() for r in rows_
+                      if r["insert_id"] == run_id or r["update_id"] == run_id)
+        rows.append((day, run_id, changed, len(x["fact_pricing"]) - before,
+                     len(_open(h["products"], open_end)), len(x["fact_pricing"])))
+    return rows
