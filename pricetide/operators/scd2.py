@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from pricetide import schemas as S
 from pricetide.operators.keys import assign_keys, max_value
+from pricetide.session import ensure_checkpoint_dir
 
 AUDIT_COLUMNS = ("start_date", "end_date", "source_id", "insert_id", "update_id")
 
@@ -78,6 +79,7 @@ def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_
     `snapshot` has the natural key, the tracked columns and a boolean
     `resolved`; unresolved rows count as present but are not compared.
     """
+    ensure_checkpoint_dir(history.sparkSession)
     tracked = entity.tracked
     hist = S.conform(history, entity.schema)
     open_v = current(hist)
@@ -98,7 +100,9 @@ def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_
     close = has_open & (~in_source | (resolved & ~same))
     insert = resolved & (~has_open | ~same)
 
-    j = j.select("*", close.alias("_close"), insert.alias("_insert"))
+    # The diff feeds both the new versions' keys and the rewritten rows:
+    # checkpoint it so the two shuffled sides are joined once.
+    j = j.select("*", close.alias("_close"), insert.alias("_insert")).checkpoint(eager=True)
     kept = j.filter(has_open & ~F.col("_close")).select(*entity.schema.fieldNames())
     closing = (j.filter(F.col("_close"))
                .withColumns({"end_date": F.lit(load_ts).cast("timestamp_ntz"),
