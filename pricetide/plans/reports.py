@@ -248,3 +248,30 @@ def report_batch(view: DataFrame, requests: DataFrame, out: TableStore) -> DataF
         cells.unpersist()
         view.unpersist()
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
+
+
+def select_rows(view: DataFrame, date_from: dt.date, date_to: dt.date,
+                categories: list[str] | None = None, product_names: list[str] | None = None,
+                countries: list[str] | None = None, cities: list[str] | None = None) -> DataFrame:
+    """The view rows one selection keeps (the dashboard's filter for a single user)."""
+    cond = F.col("full_date").between(F.lit(date_from), F.lit(date_to))
+    for values, column in ((categories, "category_name"), (product_names, "product_name"),
+                           (countries, "country"), (cities, "city")):
+        if values:
+            cond = cond & F.col(column).isin(*values)
+    return view.filter(cond)
+
+
+def price_trend_matrix(selected: DataFrame, product_names: list[str]) -> DataFrame:
+    """Date x product-name matrix of mean actual price for one selection, in date order.
+
+    One column per selected name that has rows (at most the selection's
+    list, so the pivot's width is bounded by the request); gaps stay NULL.
+    """
+    wanted = sorted(set(product_names))
+    present = [r[0] for r in selected.filter(F.col("product_name").isin(*wanted))
+               .select("product_name").distinct().collect()]
+    names = [n for n in wanted if n in present]
+    mean = F.sum("actual_price").cast("double") / F.count("actual_price")
+    return (selected.groupBy("full_date").pivot("product_name", names).agg(mean)
+            .orderBy("full_date"))
