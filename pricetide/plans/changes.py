@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricetide import schemas as S
 from pricetide.operators.first_wins import first_per_key
 from pricetide.operators.keys import assign_keys, max_value
-from pricetide.plans.edits import SEQ, _kind
+from pricetide.plans.edits import SEQ, edit_is
 
 
 def insert_if_absent(products: DataFrame, categories: DataFrame, edits: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def insert_if_absent(products: DataFrame, categories: DataFrame, edits: DataFram
     The first insert edit of an id gives the row; its category id is the
     stored category of exactly that name, else NULL.
     """
-    ins = edits.filter(_kind("product", "insert") & F.col("product_id").isNotNull())
+    ins = edits.filter(edit_is("product", "insert") & F.col("product_id").isNotNull())
     fresh = ins.join(products.select("product_id"), "product_id", "left_anti")
     first = first_per_key(fresh, ["product_id"], SEQ)
     cats = categories.select("category_name", "category_id")
@@ -37,7 +37,7 @@ def append_locations_if_parent(locations: DataFrame, products: DataFrame, edits:
 
     Ids continue from the largest stored id, in edit order.
     """
-    ins = (edits.filter(_kind("location", "insert"))
+    ins = (edits.filter(edit_is("location", "insert"))
            .join(products.select("product_id"), "product_id", "left_semi"))
     keyed = assign_keys(ins.select("product_id", "country", "city", SEQ), "location_id", [SEQ],
                         base=max_value(locations, "location_id"))
@@ -49,7 +49,7 @@ def update_by_key(products: DataFrame, edits: DataFrame) -> DataFrame:
 
     `changed` is true when an update applied, even one setting the same value.
     """
-    upd = (edits.filter(_kind("product", "update") & F.col("currency").isNotNull())
+    upd = (edits.filter(edit_is("product", "update") & F.col("currency").isNotNull())
            .groupBy("product_id").agg(F.max_by("currency", SEQ).alias("_new")))
     j = products.select("product_id", "currency").join(upd, "product_id", "left")
     return j.select("product_id", F.coalesce("_new", "currency").alias("currency"),
@@ -61,7 +61,7 @@ def delete_products_cascade(tables: dict[str, DataFrame], edits: DataFrame) -> d
 
     Users and categories stay; ids that are not stored remove nothing.
     """
-    doomed = edits.filter(_kind("product", "delete")).select("product_id").distinct()
+    doomed = edits.filter(edit_is("product", "delete")).select("product_id").distinct()
     out = dict(tables)
     for t in ("products", "reviews", "locations"):
         out[t] = tables[t].join(doomed, "product_id", "left_anti")

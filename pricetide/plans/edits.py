@@ -11,16 +11,18 @@ operations:
 * a product's existence is a series of intervals between effective
   inserts and deletes, found with a window over that product's
   insert/delete events only (updates do not change existence);
-* the final product row is its last incarnation's base row with every
-  later update's non-null fields applied, last one winning (a grouped
-  max_by, so a hot product is combined map-side);
+* a product row is its incarnation's base row with every later update's
+  non-null fields applied, last one winning;
 * a location insert applies when its product is alive at that moment and
-  survives when that product interval never ends;
+  lasts as long as that product interval;
 * a review insert applies when its product and user exist and the review
   id is absent at that moment; a stored review disappears with its
-  product.  Whether a re-inserted review id ends up stored depends on the
-  chain of its own inserts, which is folded per review id inside the JVM
-  (`aggregate` over the handful of inserts naming that id).
+  product.  Whether a re-inserted review id is stored depends on the chain
+  of its own inserts, which is folded per review id inside the JVM.
+
+This module holds the ordering and the existence questions; `timeline`
+turns them into source rows valid over ranges of the log, and the job
+below writes the rows valid after the last edit.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def ordered_edits(edits: DataFrame, before: dt.datetime | Column | None) -> Data
     return assign_keys(df, SEQ, ["edited_at", "edit_id"])
 
 
-def _kind(entity: str, action: str) -> Column:
+def edit_is(entity: str, action: str) -> Column:
     return (F.col("entity") == entity) & (F.col("action") == action)
 
 
@@ -56,7 +58,7 @@ def _kind(entity: str, action: str) -> Column:
 
 def category_timeline(categories: DataFrame, edits: DataFrame) -> DataFrame:
     """Every category with the sequence number from which it exists (0 = base)."""
-    inserted = (edits.filter(_kind("category", "insert") & F.col("category_name").isNotNull())
+    inserted = (edits.filter(edit_is("category", "insert") & F.col("category_name").isNotNull())
                 .groupBy("category_name").agg(F.min(SEQ).alias("avail_seq"))
                 .join(categories.select("category_name"), "category_name", "left_anti"))
     new = assign_keys(inserted, "category_id", ["avail_seq"], base=max_value(categories, "category_id"))
@@ -107,47 +109,15 @@ def alive_at(df: DataFrame, intervals: DataFrame, product_col: str = "product_id
     return j.withColumn("alive_until", F.col("end_seq")).drop("_pid", "start_seq", "end_seq")
 
 
-_PRODUCT_FIELDS = ("product_name", "discounted_price", "actual_price", "discount_percentage",
+PRODUCT_FIELDS = ("product_name", "discounted_price", "actual_price", "discount_percentage",
                    "rating", "rating_count", "currency")
 
 
-def final_products(products: DataFrame, edits: DataFrame, intervals: DataFrame,
-                   timeline: DataFrame) -> DataFrame:
-    """Products alive at the end, with every later update applied."""
-    final = intervals.filter(F.col("end_seq") == NEVER).select("product_id", "start_seq")
-    base_rows = products.withColumn("start_seq", F.lit(0).cast("long"))
-    inserts = resolve_category_at(
-        edits.filter(_kind("product", "insert") & F.col("product_id").isNotNull()), timeline)
-    insert_rows = inserts.select(
-        "product_id", *_PRODUCT_FIELDS, "category_id",
-        F.lit(None).cast("string").alias("about_product"),
-        F.lit(None).cast("string").alias("product_link"),
-        F.col(SEQ).alias("start_seq"))
-    starts = S.conform(base_rows, S.PRODUCTS, ("start_seq",)).unionByName(
-        S.conform(insert_rows, S.PRODUCTS, ("start_seq",)))
-    current_rows = starts.join(final, ["product_id", "start_seq"], "inner")
-
-    updates = resolve_category_at(
-        edits.filter(_kind("product", "update") & F.col("product_id").isNotNull()), timeline) \
-        .withColumn("_has_cat", F.col("category_name").isNotNull())
-    upd = updates.join(final, "product_id").filter(F.col(SEQ) > F.col("start_seq"))
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(SEQ))).alias(f"_u_{c}")
-            for c in _PRODUCT_FIELDS]
-    aggs.append(F.max(F.when(F.col("_has_cat"), F.col(SEQ))).alias("_u_cat_seq"))
-    aggs.append(F.max_by(F.col("category_id"), F.when(F.col("_has_cat"), F.col(SEQ))).alias("_u_category_id"))
-    last = upd.groupBy("product_id").agg(*aggs)
-    merged = current_rows.join(last, "product_id", "left")
-    cols = {c: F.coalesce(F.col(f"_u_{c}"), F.col(c)) for c in _PRODUCT_FIELDS}
-    cols["category_id"] = F.when(F.col("_u_cat_seq").isNotNull(), F.col("_u_category_id")) \
-        .otherwise(F.col("category_id"))
-    return S.conform(merged.withColumns(cols), S.PRODUCTS)
-
-
 # ---- users ----------------------------------------------------------------------
 
 def user_timeline(users: DataFrame, edits: DataFrame) -> DataFrame:
     """Users with the seq from which they exist and their base name."""
-    ins = edits.filter(_kind("user", "insert") & F.col("user_id").isNotNull())
+    ins = edits.filter(edit_is("user", "insert") & F.col("user_id").isNotNull())
     first = (ins.groupBy("user_id").agg(F.min(SEQ).alias("avail_seq"))
              .join(users.select("user_id"), "user_id", "left_anti"))
     new = ins.join(first, ["user_id"]).filter(F.col(SEQ) == F.col("avail_seq")) \
@@ -155,97 +125,21 @@ def user_timeline(users: DataFrame, edits: DataFrame) -> DataFrame:
     return users.select("user_id", "user_name", F.lit(0).cast("long").alias("avail_seq")).unionByName(new)
 
 
-def final_users(users: DataFrame, edits: DataFrame, timeline: DataFrame) -> DataFrame:
-    upd = (edits.filter(_kind("user", "update") & F.col("user_id").isNotNull()
-                        & F.col("user_name").isNotNull())
-           .join(timeline.select("user_id", "avail_seq"), "user_id")
-           .filter(F.col(SEQ) > F.col("avail_seq"))
-           .groupBy("user_id").agg(F.max_by("user_name", SEQ).alias("_u_name")))
-    return S.conform(timeline.join(upd, "user_id", "left")
-                     .withColumn("user_name", F.coalesce("_u_name", "user_name")), S.USERS)
-
-
-# ---- locations ------------------------------------------------------------------
-
-def final_locations(locations: DataFrame, edits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Base locations of surviving base products, plus applied location inserts that survive."""
-    base_alive = intervals.filter((F.col("start_seq") == 0) & (F.col("end_seq") == NEVER)) \
-        .select("product_id")
-    kept = locations.join(base_alive, "product_id", "left_semi")
-    ins = alive_at(edits.filter(_kind("location", "insert") & F.col("product_id").isNotNull()),
-                   intervals).filter(F.col("alive_until").isNotNull())
-    numbered = assign_keys(ins.select("product_id", "country", "city", SEQ, "alive_until"),
-                           "location_id", [SEQ], base=max_value(locations, "location_id"))
-    new = numbered.filter(F.col("alive_until") == NEVER)
-    return S.conform(kept, S.LOCATIONS).unionByName(S.conform(new, S.LOCATIONS))
-
-
-# ---- reviews --------------------------------------------------------------------
-
-_FOLD = """
-aggregate(
-  array_sort(cands),
-  named_struct('until', cast(-1 as bigint), 'win', cast(-1 as bigint)),
-  (acc, x) -> if(x.seq >= acc.until,
-                 named_struct('until', x.until, 'win', x.seq),
-                 acc)
-)
-"""
-
-
-def final_reviews(reviews: DataFrame, edits: DataFrame, intervals: DataFrame,
-                  users_tl: DataFrame) -> DataFrame:
-    base = reviews.withColumn(SEQ, F.lit(0).cast("long"))
-    base = alive_at(base, intervals)
-    ins = edits.filter(_kind("review", "insert") & F.col("review_id").isNotNull()
-                       & F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
-    ins = alive_at(ins.select("review_id", "product_id", "user_id", "review_title",
-                              "review_content", SEQ), intervals)
-    ins = (ins.join(users_tl.select("user_id", "avail_seq"), "user_id")
-           .filter(F.col("avail_seq") < F.col(SEQ)).drop("avail_seq"))
-    cands = (S.conform(base, S.REVIEWS, (SEQ, "alive_until"))
-             .unionByName(S.conform(ins, S.REVIEWS, (SEQ, "alive_until")))
-             .filter(F.col("alive_until").isNotNull()))
-    edited_ids = ins.select("review_id").distinct()
-    # Review ids no insert edit names: the base row survives with its product.
-    plain = (cands.filter(F.col(SEQ) == 0).join(edited_ids, "review_id", "left_anti")
-             .filter(F.col("alive_until") == NEVER))
-    # Ids named by inserts: fold their (few) candidates in apply order.
-    chained = cands.join(edited_ids, "review_id", "left_semi")
-    folded = (chained.groupBy("review_id")
-              .agg(F.collect_list(F.struct(F.col(SEQ).alias("seq"),
-                                           F.col("alive_until").alias("until"))).alias("cands"))
-              .select("review_id", F.expr(_FOLD).alias("st"))
-              .filter(F.col("st.until") == NEVER)
-              .select("review_id", F.col("st.win").alias(SEQ)))
-    winners = chained.join(folded, ["review_id", SEQ], "inner")
-    return S.conform(plain, S.REVIEWS).unionByName(S.conform(winners, S.REVIEWS))
-
-
 # ---- job ------------------------------------------------------------------------
 
 def apply_catalog_edits(base: TableStore, edits: DataFrame, before, out: TableStore) -> DataFrame:
     """Job: write the source tables as of `before` into `out`.
 
+    The log before `before` is turned into a timeline of source rows
+    (`timeline`) and the rows still valid after its last edit are written.
     Returns (table_name, row_count) for the five tables.
     """
+    from pricetide.plans import timeline
+
     spark = edits.sparkSession
     ensure_checkpoint_dir(spark)
     e = ordered_edits(edits, before)
-    cats = base.read("categories", S.CATEGORIES)
-    prods = base.read("products", S.PRODUCTS)
-    users = base.read("users", S.USERS)
-    timeline = category_timeline(cats, e)
-    intervals = product_intervals(prods, e).checkpoint(eager=True)
-    users_tl = user_timeline(users, e)
-    written = {
-        "categories": out.write(timeline, "categories", S.CATEGORIES),
-        "products": out.write(final_products(prods, e, intervals, timeline), "products", S.PRODUCTS),
-        "users": out.write(final_users(users, e, users_tl), "users", S.USERS),
-        "reviews": out.write(final_reviews(base.read("reviews", S.REVIEWS), e, intervals, users_tl),
-                             "reviews", S.REVIEWS),
-        "locations": out.write(final_locations(base.read("locations", S.LOCATIONS), e, intervals),
-                               "locations", S.LOCATIONS),
-    }
+    state = timeline.snapshot(timeline.timeline_frames(base, e), NEVER - 1)
+    written = {t: out.write(state[t], t, S.SOURCE_TABLES[t]) for t in S.SOURCE_TABLES}
     counts = [(t, df.count()) for t, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -66,3 +66,14 @@ class TableStore:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+class FrameStore:
+    """Named frames read like a `TableStore` (a snapshot that is never written)."""
+
+    def __init__(self, frames: dict[str, DataFrame]):
+        self.frames = frames
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        df = self.frames[name]
+        return conform(df, schema) if schema is not None else df
