@@ -124,7 +124,9 @@ class Build:
         return self._once("x2", run)
 
     def result(self, name: str) -> list[tuple]:
-        return self._done[name]  # type: ignore[return-value]
+        rows = self._done[name]
+        assert isinstance(rows, list)
+        return rows
 
     def view(self) -> DataFrame:
         from pricetide.plans.reports import pricing_view

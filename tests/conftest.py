@@ -38,8 +38,8 @@ def sf0001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return f"{os.path.dirname(data_dir.rstrip('/'))}/odd" if not os.path.isdir(f"{data_dir}/odd") \
-        else f"{data_dir}/odd"
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/odd"
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, request, name, which):
 
 
 def _raw(spark, rows):
-    """Catalog lines built here; every text field may be set per row."""
+    """Catalog lines made up for the test; every text field may be set per row."""
     base = {c: None for c in S.CATALOG_ROWS.fieldNames()}
     data = []
     for i, r in enumerate(rows):
