@@ -27,6 +27,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
 RUPEE = "₹"
+MONEY_SYMBOLS = RUPEE + ","
 
 
 def col_of(c: Column | str) -> Column:
@@ -69,16 +70,20 @@ class Parsed:
         self.overflow = overflow
 
 
-def parse_decimal(text: Column | str, dtype: DataType, drop_chars: str = "") -> Parsed:
-    """Parse text as a decimal rounded half up to the type's scale.
-
-    `drop_chars` are removed before stripping (currency signs, separators,
-    percent).  Empty text is NULL without being junk.
-    """
+def number_text(text: Column | str, drop_chars: str = "") -> Column:
+    """The text a number is read from: `drop_chars` removed, then stripped."""
     s = col_of(text)
     if drop_chars:
         s = F.translate(s, drop_chars, "")
-    s = strip(s)
+    return strip(s)
+
+
+def parse_number_text(s: Column | str, dtype: DataType) -> Parsed:
+    """Parse stripped text as a decimal rounded half up to the type's scale.
+
+    Empty text is NULL without being junk.
+    """
+    s = col_of(s)
     is_number = s.rlike(NUMBER_PATTERN)
     value = F.when(is_number, s.try_cast(dtype))
     junk = s.isNotNull() & (s != "") & ~is_number
@@ -86,17 +91,27 @@ def parse_decimal(text: Column | str, dtype: DataType, drop_chars: str = "") ->
     return Parsed(value, F.coalesce(junk, F.lit(False)), F.coalesce(overflow, F.lit(False)))
 
 
-def parse_count(text: Column | str) -> Parsed:
-    """Parse a count: commas removed, ASCII digits only, within int range."""
-    s = strip(F.translate(col_of(text), ",", ""))
+def parse_count_text(s: Column | str) -> Parsed:
+    """Parse stripped count text: ASCII digits only, within int range."""
+    s = col_of(s)
     digits = s.rlike(DIGITS_PATTERN)
     value = F.when(digits, s.try_cast(IntegerType()))
     overflow = digits & value.isNull()
     return Parsed(value, F.lit(False), F.coalesce(overflow, F.lit(False)))
 
 
+def parse_decimal(text: Column | str, dtype: DataType, drop_chars: str = "") -> Parsed:
+    """Parse text as a decimal: `drop_chars` removed, stripped, rounded half up."""
+    return parse_number_text(number_text(text, drop_chars), dtype)
+
+
+def parse_count(text: Column | str) -> Parsed:
+    """Parse a count: commas removed, ASCII digits only, within int range."""
+    return parse_count_text(number_text(text, ","))
+
+
 def money(text: Column | str, dtype: DataType) -> Parsed:
-    return parse_decimal(text, dtype, RUPEE + ",")
+    return parse_decimal(text, dtype, MONEY_SYMBOLS)
 
 
 def percent(text: Column | str, dtype: DataType) -> Parsed:

@@ -61,56 +61,76 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return F.coalesce(*[F.when(cond, F.lit(reason)) for cond, reason in checks])
 
 
+_NUMBER_TEXT = {  # column -> characters dropped before stripping
+    "actual_price": C.MONEY_SYMBOLS, "discounted_price": C.MONEY_SYMBOLS,
+    "discount_percentage": "%", "rating": "", "rating_count": ",",
+}
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Every line cleaned, plus what the extractors and rejects need.
 
     Extra columns: `has_price` (actual price present after token nulling),
     `product_reject` (why the line cannot give a product, or NULL), and
     `raw_product_id` / `raw_country` / `raw_city` (token-nulled, uncut).
+
+    Three projections in a row, so each token test, strip and parse runs
+    once per field and line: token nulling, then the numeric texts and
+    their parses, then reject reasons and column widths.
     """
-    t = {c: C.null_tokens(F.col(c)) for c in S.RAW_CATALOG_COLUMNS + S.ENRICH_COLUMNS}
-    actual = C.money(t["actual_price"], S.MONEY)
-    discounted = C.money(t["discounted_price"], S.MONEY)
-    discount = C.percent(t["discount_percentage"], S.PERCENT)
-    rating = C.parse_decimal(t["rating"], S.RATING)
-    count = C.parse_count(t["rating_count"])
-    has_price = t["actual_price"].isNotNull()
+    fields = S.RAW_CATALOG_COLUMNS + S.ENRICH_COLUMNS
+    nulled = raw.select(F.col("line_no").cast("long").alias("line_no"),
+                        *[C.null_tokens(F.col(c)).alias(c) for c in fields])
+    parsed = {
+        "actual": C.parse_number_text("_s_actual_price", S.MONEY),
+        "discounted": C.parse_number_text("_s_discounted_price", S.MONEY),
+        "discount": C.parse_number_text("_s_discount_percentage", S.PERCENT),
+        "rating": C.parse_number_text("_s_rating", S.RATING),
+        "count": C.parse_count_text("_s_rating_count"),
+    }
+    texts = nulled.select("*", *[C.number_text(c, drop).alias(f"_s_{c}")
+                                 for c, drop in _NUMBER_TEXT.items()])
+    values = texts.select(
+        *fields, "line_no",
+        *[p.value.alias(f"_v_{k}") for k, p in parsed.items()],
+        *[p.junk.alias(f"_j_{k}") for k, p in parsed.items()],
+        *[p.overflow.alias(f"_o_{k}") for k, p in parsed.items()])
+    has_price = F.col("actual_price").isNotNull()
     reject = F.when(has_price, _first_reason(
-        (t["product_id"].isNull(), "product_id is missing"),
-        (t["product_name"].isNull(), "product_name is missing"),
-        (actual.value.isNull(), "actual_price is not a usable price"),
-        (discounted.junk, "discounted_price is not a number"),
-        (discounted.overflow, "discounted_price does not fit decimal(10,2)"),
-        (discount.junk, "discount_percentage is not a number"),
-        (discount.overflow, "discount_percentage does not fit decimal(5,2)"),
-        (rating.overflow, "rating does not fit decimal(3,2)"),
-        (count.overflow, "rating_count does not fit int"),
+        (F.col("product_id").isNull(), "product_id is missing"),
+        (F.col("product_name").isNull(), "product_name is missing"),
+        (F.col("_v_actual").isNull(), "actual_price is not a usable price"),
+        (F.col("_j_discounted"), "discounted_price is not a number"),
+        (F.col("_o_discounted"), "discounted_price does not fit decimal(10,2)"),
+        (F.col("_j_discount"), "discount_percentage is not a number"),
+        (F.col("_o_discount"), "discount_percentage does not fit decimal(5,2)"),
+        (F.col("_o_rating"), "rating does not fit decimal(3,2)"),
+        (F.col("_o_count"), "rating_count does not fit int"),
     ))
-    return raw.select(
-        F.col("line_no").cast("long").alias("line_no"),
-        C.cut(t["product_id"], S.ID_LEN).alias("product_id"),
-        C.cut(t["product_name"], S.NAME_LEN).alias("product_name"),
-        C.cut(C.main_category(t["category"]), S.NAME_LEN).alias("main_category"),
-        discounted.value.alias("discounted_price"),
-        actual.value.alias("actual_price"),
-        discount.value.alias("discount_percentage"),
-        rating.value.alias("rating"),
-        count.value.alias("rating_count"),
-        t["about_product"].alias("about_product"),
-        t["product_link"].alias("product_link"),
-        C.cut(t["user_id"], S.ID_LEN).alias("user_id"),
-        C.cut(t["user_name"], S.NAME_LEN).alias("user_name"),
-        C.cut(t["review_id"], S.ID_LEN).alias("review_id"),
-        C.cut(t["review_title"], S.NAME_LEN).alias("review_title"),
-        t["review_content"].alias("review_content"),
-        C.cut(t["currency"], S.CURRENCY_LEN).alias("currency"),
-        C.cut(t["country"], S.PLACE_LEN).alias("country"),
-        C.cut(t["city"], S.PLACE_LEN).alias("city"),
+    return values.select(
+        "line_no",
+        C.cut("product_id", S.ID_LEN).alias("product_id"),
+        C.cut("product_name", S.NAME_LEN).alias("product_name"),
+        C.cut(C.main_category("category"), S.NAME_LEN).alias("main_category"),
+        F.col("_v_discounted").alias("discounted_price"),
+        F.col("_v_actual").alias("actual_price"),
+        F.col("_v_discount").alias("discount_percentage"),
+        F.col("_v_rating").alias("rating"),
+        F.col("_v_count").alias("rating_count"),
+        "about_product", "product_link",
+        C.cut("user_id", S.ID_LEN).alias("user_id"),
+        C.cut("user_name", S.NAME_LEN).alias("user_name"),
+        C.cut("review_id", S.ID_LEN).alias("review_id"),
+        C.cut("review_title", S.NAME_LEN).alias("review_title"),
+        "review_content",
+        C.cut("currency", S.CURRENCY_LEN).alias("currency"),
+        C.cut("country", S.PLACE_LEN).alias("country"),
+        C.cut("city", S.PLACE_LEN).alias("city"),
         has_price.alias("has_price"),
         reject.alias("product_reject"),
-        t["product_id"].alias("raw_product_id"),
-        t["country"].alias("raw_country"),
-        t["city"].alias("raw_city"),
+        F.col("product_id").alias("raw_product_id"),
+        F.col("country").alias("raw_country"),
+        F.col("city").alias("raw_city"),
     )
 
 

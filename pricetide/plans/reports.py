@@ -105,9 +105,11 @@ def match_requests(frame: DataFrame, requests: DataFrame) -> DataFrame:
     lo, hi = frame.agg(F.min("full_date"), F.max("full_date")).first()
     lo_c, hi_c = F.lit(lo).cast("date"), F.lit(hi).cast("date")
     start, stop = F.greatest("date_from", lo_c), F.least("date_to", hi_c)
-    days = F.transform(
-        F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>")),
-        lambda d: d.cast("string"))
+    none = F.array().cast("array<date>")
+    # An empty frame has no dates: nothing to explode, whatever the ranges say.
+    in_range = F.lit(lo is not None) & (start <= stop)
+    days = F.transform(F.when(in_range, F.sequence(start, stop)).otherwise(none),
+                       lambda d: d.cast("string"))
     probe_values = F.when(F.col("_drive") == "dates", days)
     for name in DRIVE_ORDER:
         probe_values = probe_values.when(F.col("_drive") == name, F.col(name))
