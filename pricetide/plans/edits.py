@@ -109,8 +109,9 @@ def alive_at(df: DataFrame, intervals: DataFrame, product_col: str = "product_id
     return j.withColumn("alive_until", F.col("end_seq")).drop("_pid", "start_seq", "end_seq")
 
 
+# Product columns an insert sets and an update may change.
 PRODUCT_FIELDS = ("product_name", "discounted_price", "actual_price", "discount_percentage",
-                   "rating", "rating_count", "currency")
+                  "rating", "rating_count", "currency")
 
 
 # ---- users ----------------------------------------------------------------------
