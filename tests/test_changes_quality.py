@@ -153,3 +153,16 @@ def test_constraint_violations_counts(spark, sf001, ctx):
     fk = reviews["product_id"].notna() & ~reviews["product_id"].isin(set(products["product_id"]))
     assert got.get(("reviews", "foreign_key", "product_id"), 0) == int(fk.sum())
     assert all(v > 0 for v in got.values())
+
+
+@pytest.mark.parametrize("name", ["insert_if_absent", "append_locations_if_parent", "update_by_key",
+                                  "delete_products_cascade"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, name, which):
+    from compare import duck, spark_rows, sql_rows
+    from pricetide.plans.changes_sql import REFERENCE_SQL
+
+    folder = request.getfixturevalue(which)
+    df = getattr(Q, name)(spark, folder)
+    cols = df.columns
+    assert_same(spark_rows(df, cols), sql_rows(duck(folder), REFERENCE_SQL[name], cols), f"{name} {which}")
