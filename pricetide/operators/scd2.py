@@ -73,11 +73,13 @@ def first_versions(entity: Entity, rows: DataFrame, load_ts, run_id: int, key_ba
     return S.conform(stamp(keyed, load_ts, run_id, entity.source_id), entity.schema)
 
 
-def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_id: int) -> DataFrame:
+def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_id: int,
+          key_base: int | None = None) -> DataFrame:
     """New full history of `entity` after applying `snapshot`.
 
     `snapshot` has the natural key, the tracked columns and a boolean
     `resolved`; unresolved rows count as present but are not compared.
+    `key_base` is the history's largest surrogate key, if already known.
     """
     ensure_checkpoint_dir(history.sparkSession)
     tracked = entity.tracked
@@ -110,5 +112,6 @@ def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_
                .select(*entity.schema.fieldNames()))
     fresh = j.filter(F.col("_insert")).select(
         F.col("_k").alias(entity.key), *[F.col(f"_n_{c}").alias(c) for c in tracked])
-    inserted = first_versions(entity, fresh, load_ts, run_id, max_value(hist, entity.sk))
+    base = key_base if key_base is not None else max_value(hist, entity.sk)
+    inserted = first_versions(entity, fresh, load_ts, run_id, base)
     return closed.unionByName(kept).unionByName(closing).unionByName(inserted)

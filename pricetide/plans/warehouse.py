@@ -42,6 +42,23 @@ def run_id_of(history: dict[str, DataFrame]) -> int:
     return next_run_id(list(history.values()))
 
 
+def run_id_and_key_maxima(history: dict[str, DataFrame]) -> tuple[int, dict[str, int]]:
+    """Next run id and each table's largest surrogate key, in one aggregation."""
+    parts = [history[e.table].select(F.lit(e.table).alias("t"), F.col(e.sk).alias("sk"),
+                                     F.greatest("insert_id", "update_id").alias("id"))
+             for e in ENTITIES]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = union.groupBy("t").agg(F.max("sk").alias("sk"), F.max("id").alias("id")).collect()
+    maxima = {e.table: 0 for e in ENTITIES}
+    top_id = 0
+    for r in rows:
+        maxima[r.t] = int(r.sk) if r.sk is not None else 0
+        top_id = max(top_id, int(r.id) if r.id is not None else 0)
+    return top_id + 1, maxima
+
+
 # ---- parent resolution ---------------------------------------------------------
 
 def _category_keys(categories_hist: DataFrame) -> DataFrame:
@@ -93,8 +110,7 @@ def warehouse_full_load(source: TableStore, staged: DataFrame, load_ts: dt.datet
     """
     spark = staged.sparkSession
     old = read_history(prior) if prior is not None else read_history(out)
-    run_id = run_id_of(old)
-    bases = {t: max_value(df, e.sk) for (t, df), e in zip(old.items(), ENTITIES)}
+    run_id, bases = run_id_and_key_maxima(old)
 
     def load(entity: Entity, rows: DataFrame, order: list[str] | None = None) -> DataFrame:
         return out.write(first_versions(entity, rows, load_ts, run_id, bases[entity.table], order),
@@ -131,7 +147,7 @@ def history_summary(spark: SparkSession, store: TableStore, run_id: int) -> Data
 # ---- incremental load ---------------------------------------------------------
 
 def merge_rates(history: DataFrame, products_hist: DataFrame, source_products: DataFrame,
-                staged: DataFrame, load_ts, run_id: int) -> DataFrame:
+                staged: DataFrame, load_ts, run_id: int, key_base: int | None = None) -> DataFrame:
     """New exchange-rate history after one incremental run.
 
     The newest USD rate per currency (L) is matched to every source product
@@ -175,7 +191,8 @@ def merge_rates(history: DataFrame, products_hist: DataFrame, source_products: D
           F.when(closing, F.lit(run_id).cast("int")).otherwise(F.col(c)).alias(c)
           if c == "update_id" else F.col(c)
           for c in S.WH_RATES.fieldNames()])
-    keyed = assign_keys(inserts, RATES.sk, ["product_sk", "fetched_at"], base=max_value(hist, RATES.sk))
+    base = key_base if key_base is not None else max_value(hist, RATES.sk)
+    keyed = assign_keys(inserts, RATES.sk, ["product_sk", "fetched_at"], base=base)
     new_rows = S.conform(stamp(keyed, load_ts, run_id, RATES.source_id), S.WH_RATES)
     return updated.unionByName(new_rows)
 
@@ -212,7 +229,7 @@ def warehouse_incremental_load(history_in: TableStore, source: TableStore, stage
     """
     spark = staged.sparkSession
     hist = read_history(history_in)
-    run_id = run_id_of(hist)
+    run_id, maxima = run_id_and_key_maxima(hist)
     written: dict[str, DataFrame] = {}
     moved: dict[str, bool] = {}
 
@@ -233,12 +250,12 @@ def warehouse_incremental_load(history_in: TableStore, source: TableStore, stage
             written[t] = out.write(hist[t], t, entity.schema)
             moved[t] = False
         else:
-            written[t] = out.write(merge(entity, hist[t], snapshot(entity), load_ts, run_id),
-                                   t, entity.schema)
+            written[t] = out.write(merge(entity, hist[t], snapshot(entity), load_ts, run_id,
+                                         maxima[t]), t, entity.schema)
             moved[t] = changed_rows(written[t], run_id) > 0 if unchanged_sources else True
     out.write(merge_rates(hist["exchange_rates"], written["products"],
-                          source.read("products", S.PRODUCTS), staged, load_ts, run_id),
-              RATES.table, RATES.schema)
+                          source.read("products", S.PRODUCTS), staged, load_ts, run_id,
+                          maxima[RATES.table]), RATES.table, RATES.schema)
     return history_summary(spark, out, run_id)
 
 
