@@ -28,6 +28,17 @@ def read_star(store: TableStore) -> dict[str, DataFrame]:
     return {t: store.read(t, S.STAR_TABLES[t]) for t in STAR_ORDER}
 
 
+def key_maxima(star: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest surrogate key of each star table, in one aggregation (0 when empty)."""
+    parts = [star[t].select(F.lit(t).alias("t"), F.col(S.STAR_TABLES[t].fieldNames()[0]).alias("sk"))
+             for t in STAR_ORDER]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r.t: r.sk for r in union.groupBy("t").agg(F.max("sk").alias("sk")).collect()}
+    return {t: int(found[t]) if found.get(t) is not None else 0 for t in STAR_ORDER}
+
+
 def _warehouse(store: TableStore) -> dict[str, DataFrame]:
     from pricetide.plans.warehouse import read_history
     return read_history(store)
@@ -133,7 +144,7 @@ def star_full_load(warehouse_store: TableStore, out: TableStore,
     """
     spark = out.spark
     old = read_star(prior or out)
-    bases = {t: max_value(old[t], S.STAR_TABLES[t].fieldNames()[0]) for t in STAR_ORDER}
+    bases = key_maxima(old)
     wh = _warehouse(warehouse_store)
     rows = dimension_rows(wh)
     dims = {t: out.write(key_dimension(t, rows[t], bases[t]), t, S.STAR_TABLES[t]) for t in DIMENSIONS}
@@ -153,9 +164,11 @@ def star_counts(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def dimension_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
-                      skip: frozenset[str] = frozenset()) -> dict[str, DataFrame]:
+                      skip: frozenset[str] = frozenset(),
+                      maxima: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """New dimension rows: natural keys the stored dimension does not hold."""
     rows = dimension_rows(warehouse)
+    maxima = maxima if maxima is not None else key_maxima(star)
     natural = {"dim_date": "full_date", "dim_category": "category_id",
                "dim_product": "product_id", "dim_location": "location_id"}
     out = {}
@@ -163,13 +176,13 @@ def dimension_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame
         if t in skip:
             continue
         unseen = rows[t].join(star[t].select(natural[t]), natural[t], "left_anti")
-        base = max_value(star[t], S.STAR_TABLES[t].fieldNames()[0])
+        base = maxima[t]
         out[t] = key_dimension(t, unseen, base)
     return out
 
 
 def fact_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
-                 dims: dict[str, DataFrame]) -> DataFrame:
+                 dims: dict[str, DataFrame], fact_max: int | None = None) -> DataFrame:
     """Candidate facts whose (date, product, location) is not stored yet.
 
     Several new candidates with one triple all go in.
@@ -177,7 +190,8 @@ def fact_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
     cands = fact_candidates(warehouse, dims)
     stored = star["fact_pricing"].select("date_sk", "product_sk", "location_sk")
     new = cands.join(stored, ["date_sk", "product_sk", "location_sk"], "left_anti")
-    return key_facts(new, max_value(star["fact_pricing"], "pricing_sk"))
+    base = fact_max if fact_max is not None else max_value(star["fact_pricing"], "pricing_sk")
+    return key_facts(new, base)
 
 
 def star_incremental_load(warehouse_store: TableStore, star_store: TableStore,
@@ -195,7 +209,8 @@ def star_incremental_load(warehouse_store: TableStore, star_store: TableStore,
     wh = _warehouse(warehouse_store)
     star = read_star(star_store)
     appended = {}
-    dim_new = dimension_appends(star, wh, skip=unchanged)
+    maxima = key_maxima(star)
+    dim_new = dimension_appends(star, wh, skip=unchanged, maxima=maxima)
     for t in DIMENSIONS:
         if t not in dim_new:
             appended[t] = 0
@@ -206,7 +221,7 @@ def star_incremental_load(warehouse_store: TableStore, star_store: TableStore,
         elif not star_store.exists(t):
             star_store.write(dim_new[t], t, S.STAR_TABLES[t])
     dims_now = {t: star_store.read(t, S.STAR_TABLES[t]) for t in DIMENSIONS}
-    facts = fact_appends(star, wh, dims_now)
+    facts = fact_appends(star, wh, dims_now, maxima["fact_pricing"])
     appended["fact_pricing"] = facts.count()
     if appended["fact_pricing"]:
         star_store.append(facts, "fact_pricing", S.FACT_PRICING)
