@@ -82,3 +82,84 @@ REFERENCE_SQL = {
     "update_by_key": UPDATE_BY_KEY,
     "delete_products_cascade": DELETE_PRODUCTS_CASCADE,
 }
+
+
+# Source tables with every insert edit appended unchecked (duplicates included).
+_UNCHECKED = f"""
+cats AS (
+  SELECT category_id, category_name FROM ({EXTRACT_CATEGORIES})
+  UNION ALL
+  SELECT (SELECT max(category_id) FROM ({EXTRACT_CATEGORIES}))
+           + row_number() OVER (ORDER BY edited_at, edit_id), category_name
+  FROM catalog_edits WHERE entity = 'category' AND action = 'insert'),
+s1cats AS ({EXTRACT_CATEGORIES}),
+prods AS (
+  SELECT product_id, product_name, category_id, actual_price, currency FROM ({EXTRACT_PRODUCTS})
+  UNION ALL
+  SELECT e.product_id, e.product_name, c.category_id, e.actual_price, e.currency
+  FROM catalog_edits e LEFT JOIN s1cats c ON c.category_name = e.category_name
+  WHERE e.entity = 'product' AND e.action = 'insert'),
+users AS (
+  SELECT user_id, user_name FROM ({EXTRACT_USERS})
+  UNION ALL
+  SELECT user_id, user_name FROM catalog_edits WHERE entity = 'user' AND action = 'insert'),
+reviews AS (
+  SELECT review_id, product_id, user_id, review_title FROM ({EXTRACT_REVIEWS})
+  UNION ALL
+  SELECT review_id, product_id, user_id, review_title FROM catalog_edits
+  WHERE entity = 'review' AND action = 'insert'),
+locs AS (
+  SELECT location_id, product_id, country, city FROM ({EXTRACT_LOCATIONS})
+  UNION ALL
+  SELECT (SELECT max(location_id) FROM ({EXTRACT_LOCATIONS}))
+           + row_number() OVER (ORDER BY edited_at, edit_id), product_id, country, city
+  FROM catalog_edits WHERE entity = 'location' AND action = 'insert')
+"""
+
+
+def _nn(t: str, c: str) -> str:
+    return f"SELECT '{t}', 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {t}"
+
+
+def _len(t: str, c: str, n: int) -> str:
+    return f"SELECT '{t}', 'length', '{c}', count(*) FILTER (WHERE length({c}) > {n}) FROM {t}"
+
+
+def _dup(t: str, c: str, kind: str) -> str:
+    return (f"SELECT '{t}', '{kind}', '{c}', coalesce(sum(n), 0) FROM "
+            f"(SELECT count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+
+
+def _fk(t: str, c: str, parent: str, pc: str) -> str:
+    return (f"SELECT '{t}', 'foreign_key', '{c}', count(*) FROM {t} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {parent} WHERE {pc} IS NOT NULL)")
+
+
+_CHECKS = [
+    _nn("cats", "category_name"), _nn("prods", "product_id"), _nn("prods", "product_name"),
+    _nn("prods", "actual_price"), _nn("users", "user_id"), _nn("users", "user_name"),
+    _nn("reviews", "review_id"),
+    _len("cats", "category_name", 255), _len("prods", "product_id", 255),
+    _len("prods", "product_name", 255), _len("prods", "currency", 10),
+    _len("users", "user_id", 255), _len("users", "user_name", 255),
+    _len("reviews", "review_id", 255), _len("reviews", "product_id", 255),
+    _len("reviews", "user_id", 255), _len("reviews", "review_title", 255),
+    _len("locs", "product_id", 255), _len("locs", "country", 100), _len("locs", "city", 100),
+    _dup("cats", "category_id", "primary_key"), _dup("prods", "product_id", "primary_key"),
+    _dup("users", "user_id", "primary_key"), _dup("reviews", "review_id", "primary_key"),
+    _dup("locs", "location_id", "primary_key"), _dup("cats", "category_name", "unique"),
+    _fk("prods", "category_id", "cats", "category_id"), _fk("reviews", "product_id", "prods", "product_id"),
+    _fk("reviews", "user_id", "users", "user_id"), _fk("locs", "product_id", "prods", "product_id"),
+]
+_NAMES = {"cats": "categories", "prods": "products", "users": "users", "reviews": "reviews",
+          "locs": "locations"}
+
+CONSTRAINT_VIOLATIONS = (
+    f"WITH {_UNCHECKED}, checks(t, check_kind, column_name, violations) AS ("
+    + "\nUNION ALL\n".join(_CHECKS)
+    + ")\nSELECT CASE t " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _NAMES.items())
+    + " END AS table_name, check_kind, column_name, CAST(violations AS BIGINT) AS violations\n"
+    + "FROM checks WHERE violations > 0"
+)
+
+REFERENCE_SQL["constraint_violations"] = CONSTRAINT_VIOLATIONS

@@ -156,7 +156,7 @@ def test_constraint_violations_counts(spark, sf001, ctx):
 
 
 @pytest.mark.parametrize("name", ["insert_if_absent", "append_locations_if_parent", "update_by_key",
-                                  "delete_products_cascade"])
+                                  "delete_products_cascade", "constraint_violations"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     from compare import duck, spark_rows, sql_rows
