@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import decontamination, packing, pii, simhash, toxicity
+from pricetide.llm import (decontamination, licenses, packing, pii, secrets, simhash, topk, toxicity, training_order,
+                           url_filter)
+from pricetide.session import new_work_dir
 
 #: Shared by everyone who must be able to link pseudonyms; a deployment sets its own.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "demonstration key")
@@ -30,6 +32,12 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def shuffled_training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes all documents as token shards in a shuffled order and returns where each sequence lies."""
+    return training_order.training_order(_table(spark, sf_dir, "documents"), tokenizer_path(),
+                                         new_work_dir(spark, "training-order"), key=20_240_301)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.packed_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
@@ -52,6 +60,36 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where secrets stand in each document: known formats, and strings that look random."""
+    found = _table(spark, sf_dir, "documents").select("doc_id", secrets.secrets(F.col("text")).alias("found"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("found", lambda m: m["kind"] != "entropy")
+    return found.select("doc_id", *map(number, secrets.KNOWN),
+                        F.sha2(written(known).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, over components times 256."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 256)))
+        .alias("vector"))
+    found = topk.nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which site rule."""
+    return url_filter.judged(_table(spark, sf_dir, "pages"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its group of near copies."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
@@ -59,6 +97,17 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
                         "component_id")
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    found = licenses.scan(_table(spark, sf_dir, "documents"))
+    base = F.array_distinct("places.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, "notices")), ",").alias("labels"), "score")
+
+
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     return pii.pseudonymize(_table(spark, sf_dir, "documents"), PSEUDONYM_KEY)
