@@ -34,12 +34,15 @@ def small_batches(spark: SparkSession, rows: int = ROWS_PER_BATCH):
         spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` written once to a new folder beside the checkpoints, and read back: a cut in the lineage."""
+def stored(df: DataFrame, label: str, level: int = 3) -> DataFrame:
+    """`df` written once to a new folder beside the checkpoints, and read back: a cut in the lineage.
+
+    `level` trades time for size in the compression (1 to 22).
+    """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
     with small_batches(spark):
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": level}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
