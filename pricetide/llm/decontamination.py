@@ -23,7 +23,7 @@ from pricetide.llm.common import coded_words, slices, small_batches, split_words
 
 RUN = 10
 #: Benchmark words searched for at once; a larger benchmark takes several passes over the index.
-WORDS_PER_PASS = 2_000_000
+WORDS_PER_PASS = 500_000
 
 
 def build_index(documents: DataFrame) -> DataFrame:
@@ -181,7 +181,8 @@ def phrase_matches(index: DataFrame, benchmark: DataFrame, run: int = RUN, slop:
         sent = spark.sparkContext.broadcast((pa.array(ids, _arrow_type(benchmark, "item_id")), vocabulary, runs))
         wanted = spark.createDataFrame([(w,) for w in vocabulary], "word string")
 
-        needed = index.join(wanted, "word", "left_semi").select(*index.columns)
+        # A pass has at most WORDS_PER_PASS distinct words and one item's more, a few megabytes.
+        needed = index.join(F.broadcast(wanted), "word", "left_semi").select(*index.columns)
         part = needed.unionByName(index.filter("word is null")).groupBy("segment").applyInArrow(
             _searcher(sent, slop), schema)
         found = part if found is None else found.unionByName(part)
