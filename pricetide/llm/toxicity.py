@@ -159,11 +159,13 @@ def _examples(documents: DataFrame, labels: DataFrame, usable: Column, most_posi
 
     five = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 4)),
                        lambda i: F.xxhash64(F.slice("words", i, 5)))
-    return (documents.select("doc_id", "text").filter(usable).join(known, "doc_id", "left")
-            .select("text", F.coalesce(F.col("_label") == 1, F.lit(False)).alias("toxic"),
-                    F.col("_label").isNotNull().alias("labelled"),
-                    share(most_positive, n_toxic).alias("kept"), share(most_unlabelled, n_all).alias("drawn"))
-            .filter(F.col("drawn") | (F.col("toxic") & F.col("kept")))
+    picked = (documents.filter(usable).select("doc_id").join(known, "doc_id", "left")
+              .select("doc_id", F.coalesce(F.col("_label") == 1, F.lit(False)).alias("toxic"),
+                      F.col("_label").isNotNull().alias("labelled"),
+                      share(most_positive, n_toxic).alias("kept"), share(most_unlabelled, n_all).alias("drawn"))
+              .filter(F.col("drawn") | (F.col("toxic") & F.col("kept"))).dropDuplicates(["doc_id"]).drop("kept"))
+    # About most_positive + most_unlabelled ids at most, so no text has to move to meet them.
+    return (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .withColumn("words", F.coalesce(F.split("text", r"\s+"), F.array(F.lit(""))))
             .groupBy(F.array_min(five).alias("family"))
             .agg(F.first("text").alias("text"), *(F.max(c).alias(c) for c in ("toxic", "labelled", "drawn")))
