@@ -142,7 +142,7 @@ def training_order(documents: DataFrame, tokenizer: str, path: str, key: int, le
     of its ids. An empty corpus has no rows and one empty shard.
     """
     with small_batches(documents.sparkSession):
-        written = stored(sequences(documents, tokenizer, length, end_id), "sequences")
+        written = stored(sequences(documents, tokenizer, length, end_id), "sequences", level=6)
     slotted = with_slots(written, key)
     write_shards(slotted, path, per_shard)
     return slotted.select(
