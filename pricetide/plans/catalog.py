@@ -227,11 +227,12 @@ def extract_locations(clean: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def load_catalog(raw: DataFrame, out: TableStore) -> DataFrame:
+def load_catalog(raw: DataFrame, out: TableStore, strict: bool = False) -> DataFrame:
     """Job: clean once, write the five source tables and the rejects.
 
     Each table replaces its previous content and generated ids restart at
-    1.  Parents are written before the children that look them up.
+    1.  Parents are written before the children that look them up.  With
+    `strict`, rejected lines are an error once they are written for review.
     Returns (table_name, row_count) for the six written tables.
     """
     spark = raw.sparkSession
@@ -248,9 +249,30 @@ def load_catalog(raw: DataFrame, out: TableStore) -> DataFrame:
     counts = [(name, df.count()) for name, df in (
         ("categories", categories), ("products", products), ("users", users),
         ("reviews", reviews), ("locations", locations), ("rejects", rejects))]
+    if strict and counts[-1][1]:
+        raise ValueError(f"{counts[-1][1]} catalog lines were rejected; see {out.path('rejects')}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def load_catalog_export(spark, export_path: str, out: TableStore, strict: bool = False) -> DataFrame:
+    """Job: load the source tables from plain export files, with or without line numbers.
+
+    Returns what was written: table_name, the row's key and its name, title
+    or city.
+    """
+    from pricetide.sources import csv_files
+
+    load_catalog(csv_files.read_catalog_csv(spark, export_path), out, strict)
+    written = None
+    for table, key, value in (("categories", "category_id", "category_name"), ("products", "product_id", "product_name"),
+                              ("users", "user_id", "user_name"), ("reviews", "review_id", "review_title"),
+                              ("locations", "location_id", "city")):
+        rows = out.read(table, S.SOURCE_TABLES[table]).select(
+            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.col(value).alias("row_value"))
+        written = rows if written is None else written.unionByName(rows)
+    return written
+
+
 def enrich_catalog(spark, export_path: str, out_path: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Job: read the export CSV, enrich it and write the enriched CSV.
 

@@ -154,11 +154,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def conform(df: DataFrame, schema: StructType, extra: tuple[str, ...] = ()) -> DataFrame:
+def conform(df: DataFrame, schema: StructType, extra: tuple[str, ...] = (),
+            strict: bool = False) -> DataFrame:
     """Select exactly the schema's columns, in order, cast to the declared types.
 
     A column the frame lacks becomes a typed NULL, so a frame built from an
-    older or narrower input still lands in the declared layout.  `extra`
+    older or narrower input still lands in the declared layout; with `strict`
+    it is an error, as it should be for data from outside.  `extra`
     columns are carried along unchanged after the declared ones.  A frame
     already in the layout is returned as it is; otherwise the projection is
     sent to the JVM as one list of SQL expressions.
@@ -168,6 +170,8 @@ def conform(df: DataFrame, schema: StructType, extra: tuple[str, ...] = ()) -> D
             [(f.name, f.dataType) for f in schema.fields]:
         return df
     have = set(current.fieldNames())
+    if strict and (missing := [f.name for f in schema.fields if f.name not in have]):
+        raise ValueError(f"missing columns: {', '.join(missing)}; found: {', '.join(current.fieldNames())}")
     exprs = []
     for f in schema.fields:
         src = _quote(f.name) if f.name in have else "NULL"

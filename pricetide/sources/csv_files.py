@@ -1,7 +1,7 @@
 """Catalog CSV files: RFC 4180 text with a header, read and written by Spark.
 
-Reading goes by header name (the file's column order may differ), keeps
-white space, treats a quoted field with commas, quotes or line breaks as
+Reading goes by each file's own header (column order may differ between
+files), keeps white space, treats a quoted field with commas, quotes or line breaks as
 one field, and keeps NULL (an empty unquoted field) apart from '' (a
 quoted empty field).  Multi-line records make a file unsplittable, so read
 parallelism comes from the number of files.
@@ -55,14 +55,55 @@ def write_catalog_csv(df: DataFrame, path: str, columns: list[str] | None = None
     write_csv(df, path, columns or S.CATALOG_ROWS.fieldNames(), "line_no", files)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, named by the header."""
-    return spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"',
-                          nullValue=_NULL_MARK, ignoreLeadingWhiteSpace=False,
-                          ignoreTrailingWhiteSpace=False, inferSchema=False, encoding="UTF-8")
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files in `path` (or the one file), by their first line, in name order."""
+    jvm, found = spark.sparkContext._jvm, {}
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted(f.getPath().toString() for f in fs.listStatus(folder)
+                   if f.isFile() and f.getPath().getName()[0] not in "._")
+    for file in files:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            fs.open(jvm.org.apache.hadoop.fs.Path(file)), "UTF-8"))
+        try:
+            found.setdefault(lines.readLine() or "", []).append(file)
+        finally:
+            lines.close()
+    return found
+
+
+def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """Every field as text, named by its file's header; files must have the same columns in any order.
+
+    `ordered` adds `line_no`, a number that rises with file name and position in the file.
+    """
+    headers = {h: files for h, files in _headers(spark, path).items() if h}
+    if not headers:
+        raise ValueError(f"{path} has no CSV file with a header")
+    result = None
+    for files in headers.values():
+        part = spark.read.csv(files, header=True, multiLine=True, quote='"', escape='"',
+                              nullValue=_NULL_MARK, ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False, inferSchema=False, encoding="UTF-8")
+        if ordered:
+            # A multi-line file is read whole by one task, so the row counter rises along the file.
+            part = part.select("*", F.col("_metadata.file_name").alias("_file"),
+                               F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
+        result = part if result is None else result.unionByName(part)
+    if not ordered:
+        return result
+    names = sorted(f.rsplit("/", 1)[1] for files in headers.values() for f in files)
+    places = spark.createDataFrame(list(enumerate(names)), "_place long, _name string")
+    # One short row per file.
+    return (result.join(F.broadcast(places), F.url_decode("_file") == F.col("_name"))
+            .withColumn("line_no", F.shiftleft("_place", 33) + F.col("_row"))
+            .drop("_file", "_row", "_place", "_name"))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog lines from CSV files, by header name, with line_no as a number."""
-    raw = read_csv(spark, path)
-    return S.conform(raw, S.CATALOG_ROWS)
+    """Catalog lines from CSV files, by header name, with line_no as a number.
+
+    Files without line_no get one in file order. Any other missing column is an error.
+    """
+    numbered = all("line_no" in h for h in _headers(spark, path) if h)
+    return S.conform(read_csv(spark, path, ordered=not numbered), S.CATALOG_ROWS, strict=True)

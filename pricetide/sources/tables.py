@@ -1,7 +1,8 @@
 """Parquet tables in a folder: read by name, replace, append.
 
 A table that was never written reads as an empty frame of its declared
-schema, so a first run and a later run go through the same code.
+schema, so a first run and a later run go through the same code.  A table
+whose last write did not finish is an error, not an empty table.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ class TableStore:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         if not self.exists(name):
+            if _fs_exists(self.spark, self.path(name)):
+                raise RuntimeError(f"{self.path(name)} has no _SUCCESS file: its last write did not finish")
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return empty(self.spark, schema)
