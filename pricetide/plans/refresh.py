@@ -1,4 +1,4 @@
-"""The scheduled daily refresh: warehouse merge, then star append, as one job."""
+"""The first build from raw files, and the scheduled daily refresh: warehouse merge, then star append, as one job."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from pricetide.plans.star import star_incremental_load
-from pricetide.plans.warehouse import warehouse_incremental_load
+from pricetide.plans.catalog import load_catalog
+from pricetide.plans.rates import append_staged
+from pricetide.plans.star import star_full_load, star_incremental_load
+from pricetide.plans.warehouse import warehouse_full_load, warehouse_incremental_load
+from pricetide.schemas import STAGED_RATES
 from pricetide.sources.tables import TableStore
 
 
@@ -60,3 +63,19 @@ def daily_refresh(history: TableStore, source: TableStore, staged: DataFrame, lo
     quiet = frozenset(d for d, t in _DIM_SOURCE.items() if unchanged_sources and moved[t] == 0)
     star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store, quiet).collect()]
     return RefreshResult(run_id=int(summary[0][5]), warehouse=summary, star=star_summary)
+
+
+def initial_build(catalog_rows: DataFrame, payloads: DataFrame, load_ts: dt.datetime, source: TableStore,
+                  staging: TableStore, warehouse_out: TableStore, star_store: TableStore) -> list[tuple]:
+    """Writes every layer from the raw catalog and the rate payloads fetched before `load_ts`.
+
+    Each step reads what the one before it wrote.  Returns (layer, table_name,
+    row_count) of every written table.
+    """
+    rows = [("source", *r) for r in load_catalog(catalog_rows, source).collect()]
+    append_staged(payloads.filter(payloads["fetched_at"] < load_ts), staging)
+    staged = staging.read("exchange_rates_raw", STAGED_RATES)
+    rows.append(("staging", "exchange_rates_raw", staged.count()))
+    loaded = warehouse_full_load(source, staged, load_ts, None, warehouse_out).collect()
+    rows += [("warehouse", r[0], int(r[1])) for r in loaded]
+    return rows + [("star", r[0], int(r[1])) for r in star_full_load(warehouse_out, star_store).collect()]

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
-from pricetide.build import REPORT_DAY, T1, T2, T3, Build, build_for, staged_before
-from pricetide.plans import catalog, changes, edits, quality, rates, reports, star, warehouse
+from pricetide.build import REPORT_DAY, T1, T2, T3, Build, build_for, copy_store, staged_before
+from pricetide.plans import catalog, changes, edits, quality, rates, refresh, reports, star, warehouse
 from pricetide.session import new_work_dir
 from pricetide.sources import csv_files
 from pricetide.sources.tables import TableStore
@@ -326,21 +326,19 @@ def star_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- jobs ---------------------------------------------------------------------------
 
 def initial_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    b = _b(spark, sf_dir)
-    b.x1()
-    rows = [("source", t, n) for t, n in b.result("s1_counts")]
-    rows.append(("staging", "exchange_rates_raw", staged_before(b.staged(), T1).count()))
-    rows += [("warehouse", t, tot) for t, tot, *_ in b.result("h1_summary")]
-    rows += [("star", t, n) for t, n in b.result("x1_counts")]
+    b, root = _b(spark, sf_dir), new_work_dir(spark, "initial-build")
+    layers = [TableStore(spark, f"{root}/{layer}") for layer in ("source", "staging", "warehouse", "star")]
+    rows = refresh.initial_build(b.table("catalog_rows"), b.table("rate_payloads"), T1, *layers)
     return _rows(spark, rows, "layer string, table_name string, row_count bigint")
 
 
 def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    b = _b(spark, sf_dir)
-    b.x2()
-    rows = [("warehouse", t, tot, c + i) for t, tot, _o, c, i, _r in b.result("h2_summary")]
-    rows += [("star", t, n, a) for t, a, n in b.result("x2_summary")]
-    return _rows(spark, rows, "layer string, table_name string, row_count bigint, changed_rows bigint")
+    b, root = _b(spark, sf_dir), new_work_dir(spark, "daily-refresh")
+    star_store = TableStore(spark, f"{root}/star")
+    copy_store(b.x1(), star_store, S.STAR_TABLES)
+    result = refresh.daily_refresh(b.h1(), b.s2(), staged_before(b.staged(), T2), T2,
+                                   TableStore(spark, f"{root}/warehouse"), star_store)
+    return _rows(spark, result.rows(), "layer string, table_name string, row_count bigint, changed_rows bigint")
 
 
 def replay_daily_refreshes(spark: SparkSession, sf_dir: str) -> DataFrame:
