@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from conftest import ODD_TEXTS, corpus
+from corpora import ODD_TEXTS, corpus
 from pricetide.llm import decontamination, licenses, simhash, topk, url_filter
 from pricetide.llm.components import connected_components
 

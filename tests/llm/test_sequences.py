@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from conftest import ODD_TEXTS, corpus
+from corpora import ODD_TEXTS, corpus
 from pricetide.llm import packing, training_order
 from pricetide.llm.tokens import TokenIds
 
