@@ -30,6 +30,7 @@ T1 = dt.datetime(2024, 3, 2, 1, 0, 0)
 T2 = dt.datetime(2024, 4, 1, 1, 0, 0)
 T3 = dt.datetime(2024, 4, 2, 1, 0, 0)
 REPORT_DAY = dt.date(2024, 5, 30)
+LAST_DAY = dt.date(2024, 5, 31)  # the first run after the change log ends
 
 _LOCK = threading.RLock()
 _BUILDS: dict[tuple[str, str], "Build"] = {}

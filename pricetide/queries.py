@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
-from pricetide.build import REPORT_DAY, T1, T2, T3, Build, build_for, copy_store, staged_before
-from pricetide.plans import catalog, changes, edits, quality, rates, refresh, reports, star, warehouse
+from pricetide.build import LAST_DAY, REPORT_DAY, T1, T2, T3, Build, build_for, copy_store, staged_before
+from pricetide.plans import (
+    catalog, changes, coverage, edits, price_history, quality, rate_runs, rates, refresh, related, replay, reports,
+    star, star_history, timeline, warehouse,
+)
 from pricetide.session import new_work_dir
 from pricetide.sources import csv_files
 from pricetide.sources.tables import TableStore
@@ -74,6 +77,20 @@ def load_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.load_catalog(b.table("catalog_rows"), out)
 
 
+def catalog_coverage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which catalog products reach the pricing reports, and where the others are lost."""
+    b = _b(spark, sf_dir)
+    return coverage.catalog_coverage(catalog.clean_lines(b.table("catalog_rows")), b.s1().read("products", S.PRODUCTS),
+                                     _history(b.h1()), star.read_star(b.x1()))
+
+
+def related_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten products per product with the most similar reviewers."""
+    b = _b(spark, sf_dir)
+    return related.related_products(
+        related.product_reviewers(b.table("catalog_rows"), b.s1().read("products", S.PRODUCTS)))
+
+
 # ---- change log ---------------------------------------------------------------------
 
 def _s1_tables(b: Build) -> dict[str, DataFrame]:
@@ -143,6 +160,22 @@ def rates_to_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fanned.select("product_id", "fetched_at", "rate")
 
 
+def stage_rates_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily staging runs over the landed payloads, one row per run that took any."""
+    staging = TableStore(spark, new_work_dir(spark, "staging-runs"))
+    return rate_runs.stage_daily(_b(spark, sf_dir).table("rate_payloads"), staging, replay.RUN_TIME)
+
+
+def category_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean dollar price of each category on every day of the change log."""
+    b = _b(spark, sf_dir)
+    ordered = _ordered_edits(b, None)
+    days = replay.days_between(T1.date(), LAST_DAY)
+    tables = timeline.timeline_frames(b.s1(), ordered)
+    return price_history.category_price_history(tables["products"], tables["categories"], b.staged(), days,
+                                                replay.per_day(ordered, days)[1])
+
+
 # ---- warehouse ----------------------------------------------------------------------
 
 _SUMMARY_FULL = "table_name string, total_rows bigint, open_rows bigint, run_id int"
@@ -323,6 +356,12 @@ def star_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.star_constraint_violations(star.read_star(_b(spark, sf_dir).x2()))
 
 
+def star_history_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Facts of the whole warehouse history, earlier days included."""
+    return star_history.rebuild_star(_history(_b(spark, sf_dir).h2()),
+                                     TableStore(spark, new_work_dir(spark, "star-history")))
+
+
 # ---- jobs ---------------------------------------------------------------------------
 
 def initial_build(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -342,12 +381,10 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def replay_daily_refreshes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from pricetide.plans.replay import replay
     b = _b(spark, sf_dir)
     first = T1.date() + dt.timedelta(days=1)
-    last = dt.date(2024, 5, 31)
-    rows = replay(b.s1(), b.table("catalog_edits"), b.staged(), b.h1(), b.x1(), first, last,
-                  new_work_dir(spark, "replay"))
+    rows = replay.replay(b.s1(), b.table("catalog_edits"), b.staged(), b.h1(), b.x1(), first, LAST_DAY,
+                         new_work_dir(spark, "replay"))
     return _rows(spark, rows, "run_date date, run_id int, changed_rows bigint, appended_facts bigint, "
                               "open_products bigint, fact_rows bigint")
 
