@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pricetide import schemas as S
 from pricetide.plans import catalog, edits, rates, star, warehouse
 from pricetide.session import new_work_dir
+from pricetide.sources.history import HistoryStore
 from pricetide.sources.tables import TableStore, read_table
 
 T1 = dt.datetime(2024, 3, 2, 1, 0, 0)
 T2 = dt.datetime(2024, 4, 1, 1, 0, 0)
 T3 = dt.datetime(2024, 4, 2, 1, 0, 0)
+T4 = dt.datetime(2024, 5, 1, 1, 0, 0)
 REPORT_DAY = dt.date(2024, 5, 30)
 LAST_DAY = dt.date(2024, 5, 31)  # the first run after the change log ends
 
@@ -81,9 +83,9 @@ class Build:
             return st
         return self._once("staged", run).read("exchange_rates_raw", S.STAGED_RATES)
 
-    def h1(self) -> TableStore:
+    def h1(self) -> HistoryStore:
         def run():
-            out = self.store("h1")
+            out = HistoryStore(self.spark, f"{self.root}/h1")
             summary = warehouse.warehouse_full_load(self.s1(), staged_before(self.staged(), T1), T1,
                                                     None, out)
             self._done["h1_summary"] = [tuple(r) for r in summary.collect()]
@@ -106,9 +108,9 @@ class Build:
             return out
         return self._once("s2", run)
 
-    def h2(self) -> TableStore:
+    def h2(self) -> HistoryStore:
         def run():
-            out = self.store("h2")
+            out = HistoryStore(self.spark, f"{self.root}/h2")
             summary = warehouse.warehouse_incremental_load(
                 self.h1(), self.s2(), staged_before(self.staged(), T2), T2, out)
             self._done["h2_summary"] = [tuple(r) for r in summary.collect()]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide import schemas as S
-from pricetide.operators.keys import assign_keys, max_value
+from pricetide.operators.keys import assign_keys
 from pricetide.session import ensure_checkpoint_dir
 
 AUDIT_COLUMNS = ("start_date", "end_date", "source_id", "insert_id", "update_id")
@@ -73,27 +73,34 @@ def first_versions(entity: Entity, rows: DataFrame, load_ts, run_id: int, key_ba
     return S.conform(stamp(keyed, load_ts, run_id, entity.source_id), entity.schema)
 
 
-def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_id: int,
-          key_base: int | None = None) -> DataFrame:
-    """New full history of `entity` after applying `snapshot`.
+def with_closed(open_versions: DataFrame, sk: str, closing: DataFrame, load_ts, run_id: int) -> DataFrame:
+    """The versions, those whose key is in `closing` stamped as closed by this run."""
+    marked = open_versions.join(closing.select(sk, F.lit(True).alias("_closing")), sk, "left")
+    return marked.withColumns({
+        "end_date": F.when(F.col("_closing"), F.lit(load_ts).cast("timestamp_ntz")).otherwise(F.col("end_date")),
+        "update_id": F.when(F.col("_closing"), F.lit(run_id).cast("int")).otherwise(F.col("update_id")),
+    }).drop("_closing")
+
+
+def merge(entity: Entity, open_versions: DataFrame, snapshot: DataFrame, load_ts, run_id: int,
+          key_base: int) -> tuple[DataFrame, int, int]:
+    """The open versions after applying `snapshot`, with how many it closed and inserted.
 
     `snapshot` has the natural key, the tracked columns and a boolean
-    `resolved`; unresolved rows count as present but are not compared.
-    `key_base` is the history's largest surrogate key, if already known.
+    `resolved`; unresolved rows count as present but are not compared.  The
+    versions closed by this run are among the returned rows; those closed
+    earlier are not needed.  Only the keys of changed rows are checkpointed,
+    long texts stay out of it.  New versions get keys above `key_base`.
     """
-    ensure_checkpoint_dir(history.sparkSession)
-    tracked = entity.tracked
-    hist = S.conform(history, entity.schema)
-    open_v = current(hist)
-    closed = hist.filter(~is_open())
-
+    ensure_checkpoint_dir(open_versions.sparkSession)
+    sk, key, tracked = entity.sk, entity.key, entity.tracked
     snap = snapshot.select(
-        F.col(entity.key).alias("_k"),
+        F.col(key).alias("_k"),
         F.coalesce(F.col("resolved"), F.lit(False)).alias("_resolved"),
         *[F.col(c).alias(f"_n_{c}") for c in tracked])
-    j = open_v.join(snap, open_v[entity.key] == snap["_k"], "full_outer")
+    j = open_versions.join(snap, open_versions[key] == snap["_k"], "full_outer")
 
-    has_open = F.col(entity.sk).isNotNull()
+    has_open = F.col(sk).isNotNull()
     in_source = F.col("_k").isNotNull()
     resolved = in_source & F.col("_resolved")
     same = F.lit(True)
@@ -101,17 +108,14 @@ def merge(entity: Entity, history: DataFrame, snapshot: DataFrame, load_ts, run_
         same = same & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
     close = has_open & (~in_source | (resolved & ~same))
     insert = resolved & (~has_open | ~same)
-
-    # The diff feeds both the new versions' keys and the rewritten rows:
-    # checkpoint it so the two shuffled sides are joined once.
-    j = j.select("*", close.alias("_close"), insert.alias("_insert")).checkpoint(eager=True)
-    kept = j.filter(has_open & ~F.col("_close")).select(*entity.schema.fieldNames())
-    closing = (j.filter(F.col("_close"))
-               .withColumns({"end_date": F.lit(load_ts).cast("timestamp_ntz"),
-                             "update_id": F.lit(run_id).cast("int")})
-               .select(*entity.schema.fieldNames()))
-    fresh = j.filter(F.col("_insert")).select(
-        F.col("_k").alias(entity.key), *[F.col(f"_n_{c}").alias(c) for c in tracked])
-    base = key_base if key_base is not None else max_value(hist, entity.sk)
-    inserted = first_versions(entity, fresh, load_ts, run_id, base)
-    return closed.unionByName(kept).unionByName(closing).unionByName(inserted)
+    changes = (j.select(sk, F.col("_k").alias(key), F.coalesce(close, F.lit(False)).alias("_close"),
+                        F.coalesce(insert, F.lit(False)).alias("_insert"))
+               .filter("_close OR _insert").checkpoint(eager=True))
+    closed, inserted = changes.agg(F.count_if("_close"), F.count_if("_insert")).first()
+
+    rows = with_closed(open_versions, sk, changes.filter("_close"), load_ts, run_id)
+    if inserted:
+        keyed = assign_keys(changes.filter("_insert").select(key), sk, [key], base=key_base)
+        fresh = stamp(snapshot.join(keyed, key), load_ts, run_id, entity.source_id)
+        rows = S.conform(rows, entity.schema).unionByName(S.conform(fresh, entity.schema))
+    return rows, closed, inserted

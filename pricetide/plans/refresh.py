@@ -12,6 +12,7 @@ from pricetide.plans.rates import append_staged
 from pricetide.plans.star import star_full_load, star_incremental_load
 from pricetide.plans.warehouse import warehouse_full_load, warehouse_incremental_load
 from pricetide.schemas import STAGED_RATES
+from pricetide.sources.history import HistoryStore
 from pricetide.sources.tables import TableStore
 
 
@@ -47,8 +48,8 @@ class RefreshResult:
 _DIM_SOURCE = {"dim_category": "categories", "dim_product": "products", "dim_location": "locations"}
 
 
-def daily_refresh(history: TableStore, source: TableStore, staged: DataFrame, load_ts: dt.datetime,
-                  warehouse_out: TableStore, star_store: TableStore,
+def daily_refresh(history: HistoryStore, source: TableStore, staged: DataFrame, load_ts: dt.datetime,
+                  warehouse_out: HistoryStore, star_store: TableStore,
                   unchanged_sources: frozenset[str] = frozenset()) -> RefreshResult:
     """Merge the warehouse into `warehouse_out`, then append the star in place.
 
@@ -66,7 +67,7 @@ def daily_refresh(history: TableStore, source: TableStore, staged: DataFrame, lo
 
 
 def initial_build(catalog_rows: DataFrame, payloads: DataFrame, load_ts: dt.datetime, source: TableStore,
-                  staging: TableStore, warehouse_out: TableStore, star_store: TableStore) -> list[tuple]:
+                  staging: TableStore, warehouse_out: HistoryStore, star_store: TableStore) -> list[tuple]:
     """Writes every layer from the raw catalog and the rate payloads fetched before `load_ts`.
 
     Each step reads what the one before it wrote.  Returns (layer, table_name,

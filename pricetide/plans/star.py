@@ -18,6 +18,7 @@ from pricetide import schemas as S
 from pricetide.functions.cleaning import calendar_parts
 from pricetide.operators.keys import assign_keys, max_value
 from pricetide.operators.scd2 import current
+from pricetide.sources.history import HistoryStore
 from pricetide.sources.tables import TableStore
 
 DIMENSIONS = ("dim_date", "dim_category", "dim_product", "dim_location")
@@ -39,9 +40,9 @@ def key_maxima(star: dict[str, DataFrame]) -> dict[str, int]:
     return {t: int(found[t]) if found.get(t) is not None else 0 for t in STAR_ORDER}
 
 
-def _warehouse(store: TableStore) -> dict[str, DataFrame]:
-    from pricetide.plans.warehouse import read_history
-    return read_history(store)
+def _warehouse(store: HistoryStore) -> dict[str, DataFrame]:
+    from pricetide.plans.warehouse import read_open
+    return read_open(store)
 
 
 # ---- dimension rows (natural keys, no surrogate yet) ---------------------------
@@ -135,7 +136,7 @@ def fact_output(keyed: DataFrame) -> DataFrame:
 
 # ---- jobs -----------------------------------------------------------------------
 
-def star_full_load(warehouse_store: TableStore, out: TableStore,
+def star_full_load(warehouse_store: HistoryStore, out: TableStore,
                    prior: TableStore | None = None) -> DataFrame:
     """Job: replace the five star tables from the open warehouse versions.
 
@@ -194,7 +195,7 @@ def fact_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
     return key_facts(new, base)
 
 
-def star_incremental_load(warehouse_store: TableStore, star_store: TableStore,
+def star_incremental_load(warehouse_store: HistoryStore, star_store: TableStore,
                           unchanged: frozenset[str] = frozenset()) -> DataFrame:
     """Job: append unseen dimension rows, then new facts; never change stored rows.
 

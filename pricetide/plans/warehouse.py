@@ -4,8 +4,8 @@ Full load (`warehouse_full_load`) discards history and writes first
 versions of all six entities under one run id; the run id and surrogate
 keys continue above what the discarded history held.  The incremental
 load (`warehouse_incremental_load`) merges a new source snapshot and the
-newest rates into the history, writing the new history to a folder apart
-from the one it reads, so a failed run leaves the old history intact.
+newest rates into the open versions and writes only tables that change; a
+failed run leaves the old history intact (see `sources.history`).
 Parents are written before their children resolve keys against them, so a
 renamed category re-versions its products, their reviews and locations.
 """
@@ -13,14 +13,16 @@ renamed category re-versions its products, their reviews and locations.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
-from pricetide.operators.keys import assign_keys, max_value, next_run_id
-from pricetide.operators.scd2 import Entity, current, first_versions, merge, stamp
+from pricetide.operators.keys import assign_keys, next_run_id
+from pricetide.operators.scd2 import Entity, current, first_versions, merge, stamp, with_closed
 from pricetide.plans.rates import latest_rates, usd_rates
+from pricetide.sources.history import PART, HistoryStore, TableParts
 from pricetide.sources.tables import TableStore
 
 CATEGORIES = Entity("categories", "categories_sk", "category_id", S.WH_CATEGORIES)
@@ -34,29 +36,17 @@ ENTITIES = (CATEGORIES, USERS, PRODUCTS, REVIEWS, LOCATIONS, RATES)
 TABLE_ORDER = tuple(e.table for e in ENTITIES)
 
 
-def read_history(store: TableStore) -> dict[str, DataFrame]:
+def read_history(store: HistoryStore) -> dict[str, DataFrame]:
     return {e.table: store.read(e.table, e.schema) for e in ENTITIES}
 
 
-def run_id_of(history: dict[str, DataFrame]) -> int:
-    return next_run_id(list(history.values()))
+def read_open(store: HistoryStore) -> dict[str, DataFrame]:
+    """Open versions of every table."""
+    return {e.table: store.read_open(e.table, e.schema) for e in ENTITIES}
 
 
-def run_id_and_key_maxima(history: dict[str, DataFrame]) -> tuple[int, dict[str, int]]:
-    """Next run id and each table's largest surrogate key, in one aggregation."""
-    parts = [history[e.table].select(F.lit(e.table).alias("t"), F.col(e.sk).alias("sk"),
-                                     F.greatest("insert_id", "update_id").alias("id"))
-             for e in ENTITIES]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    rows = union.groupBy("t").agg(F.max("sk").alias("sk"), F.max("id").alias("id")).collect()
-    maxima = {e.table: 0 for e in ENTITIES}
-    top_id = 0
-    for r in rows:
-        maxima[r.t] = int(r.sk) if r.sk is not None else 0
-        top_id = max(top_id, int(r.id) if r.id is not None else 0)
-    return top_id + 1, maxima
+def run_id_of(history: dict[str, DataFrame]) -> int:
+    return next_run_id(list(history.values()))
 
 
 # ---- parent resolution ---------------------------------------------------------
@@ -102,19 +92,23 @@ def product_rates(products_hist: DataFrame, staged: DataFrame) -> DataFrame:
 # ---- full load -----------------------------------------------------------------
 
 def warehouse_full_load(source: TableStore, staged: DataFrame, load_ts: dt.datetime,
-                        prior: TableStore | None, out: TableStore) -> DataFrame:
+                        prior: HistoryStore | None, out: HistoryStore) -> DataFrame:
     """Job: discard history and load first versions of the six entities.
 
     `staged` holds the staged rates to load (already cut to those fetched
-    before the load).  Returns (table_name, total_rows, open_rows, run_id).
+    before the load).  Run id and keys continue above those of `prior`, or of
+    what `out` held.  Returns the counts of `history_summary`.
     """
-    spark = staged.sparkSession
-    old = read_history(prior) if prior is not None else read_history(out)
-    run_id, bases = run_id_and_key_maxima(old)
+    old = prior if prior is not None else out
+    run_id, tables = old.last_run + 1, {}
 
     def load(entity: Entity, rows: DataFrame, order: list[str] | None = None) -> DataFrame:
-        return out.write(first_versions(entity, rows, load_ts, run_id, bases[entity.table], order),
-                         entity.table, entity.schema)
+        base = old.table(entity.table).max_key
+        folder = out.write(first_versions(entity, rows, load_ts, run_id, base, order), entity.table,
+                           entity.schema, run_id)
+        n = out.spark.read.schema(entity.schema).parquet(folder).count()
+        tables[entity.table] = TableParts((f"{folder}/{PART}=0",) if n else (), n, n, 0, n, base + n)
+        return out.read_parts(tables[entity.table], entity.schema)
 
     cats = load(CATEGORIES, source.read("categories", S.CATEGORIES))
     users = load(USERS, source.read("users", S.USERS))
@@ -123,32 +117,24 @@ def warehouse_full_load(source: TableStore, staged: DataFrame, load_ts: dt.datet
     load(REVIEWS, resolve_reviews(source.read("reviews", S.REVIEWS), prods, users).filter("resolved"))
     load(LOCATIONS, resolve_locations(source.read("locations", S.LOCATIONS), prods).filter("resolved"))
     load(RATES, product_rates(prods, staged), ["product_id", "fetched_at"])
-    return history_summary(spark, out, run_id)
+    out.finish(run_id, tables)
+    return history_summary(out, run_id)
 
 
-def history_summary(spark: SparkSession, store: TableStore, run_id: int) -> DataFrame:
+def history_summary(store: HistoryStore, run_id: int) -> DataFrame:
     """Per table: total, open, closed-by-run and inserted-by-run row counts."""
-    parts = []
-    for e in ENTITIES:
-        df = store.read(e.table, e.schema)
-        parts.append(df.agg(
-            F.lit(e.table).alias("table_name"),
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("end_date") == F.lit(S.OPEN_END).cast("timestamp_ntz")).alias("open_rows"),
-            F.count_if(F.col("update_id") == run_id).alias("closed_rows"),
-            F.count_if(F.col("insert_id") == run_id).alias("inserted_rows"),
-            F.lit(run_id).cast("int").alias("run_id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [(e.table, t.total_rows, t.open_rows, t.closed_rows, t.inserted_rows, run_id)
+            for e in ENTITIES for t in [store.table(e.table)]]
+    return store.spark.createDataFrame(rows, "table_name string, total_rows bigint, open_rows bigint, "
+                                             "closed_rows bigint, inserted_rows bigint, run_id int")
 
 
 # ---- incremental load ---------------------------------------------------------
 
-def merge_rates(history: DataFrame, products_hist: DataFrame, source_products: DataFrame,
-                staged: DataFrame, load_ts, run_id: int, key_base: int | None = None) -> DataFrame:
-    """New exchange-rate history after one incremental run.
+def merge_rates(open_rates: DataFrame, open_products: DataFrame, product_versions: DataFrame,
+                source_products: DataFrame, staged: DataFrame, load_ts, run_id: int,
+                key_base: int) -> tuple[DataFrame, int, int]:
+    """Open exchange rates after one incremental run, with how many it closed and inserted.
 
     The newest USD rate per currency (L) is matched to every source product
     priced in it that has an open version P.  W is the open rate row of P's
@@ -157,44 +143,32 @@ def merge_rates(history: DataFrame, products_hist: DataFrame, source_products: D
     product key whose product id is no longer such a product is closed.
     Other open rows stay open: a full load leaves one per staged pull.
     """
-    hist = S.conform(history, S.WH_RATES)
+    sk = RATES.sk
     latest = latest_rates(staged).select(F.col("target_currency").alias("currency"),
-                                         F.col("fetched_at").alias("_l_fetched"),
-                                         F.col("rate").alias("_l_rate"))
+                                         F.col("fetched_at").alias("new_fetched"), F.col("rate").alias("new_rate"))
     wanted = (source_products.select("product_id", "currency").join(latest, "currency")
-              .join(_product_keys(products_hist), "product_id"))
-    top = (current(hist).groupBy("product_sk")
-           .agg(F.max(F.struct("fetched_at", "exchange_rates_sk")).alias("_w"))
-           .select("product_sk", F.col("_w.exchange_rates_sk").alias("_w_sk")))
-    w_rows = hist.join(top.select(F.col("_w_sk").alias("exchange_rates_sk")), "exchange_rates_sk",
-                       "left_semi").select("product_sk", "exchange_rates_sk", "fetched_at",
-                                           "rate_to_base")
-    cmp = wanted.join(w_rows, "product_sk", "left")
-    differs = ~(F.col("fetched_at").eqNullSafe(F.col("_l_fetched"))
-                & F.col("rate_to_base").eqNullSafe(F.col("_l_rate")))
-    inserts = cmp.filter(F.col("exchange_rates_sk").isNull() | differs).select(
-        "product_id", "product_sk", F.col("_l_fetched").alias("fetched_at"),
-        F.col("_l_rate").alias("rate_to_base"))
-    close_changed = cmp.filter(F.col("exchange_rates_sk").isNotNull() & differs).select(
-        "exchange_rates_sk")
-    sk_to_id = products_hist.select(F.col("products_sk").alias("product_sk"), "product_id")
-    gone = (w_rows.join(sk_to_id, "product_sk")
-            .join(wanted.select("product_id").distinct(), "product_id", "left_anti")
-            .select("exchange_rates_sk"))
-    to_close = close_changed.unionByName(gone).distinct().withColumn("_close", F.lit(True))
-
-    marked = hist.join(to_close, "exchange_rates_sk", "left")
-    closing = F.coalesce(F.col("_close"), F.lit(False))
-    updated = marked.select(
-        *[F.when(closing, F.lit(load_ts).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
-          if c == "end_date" else
-          F.when(closing, F.lit(run_id).cast("int")).otherwise(F.col(c)).alias(c)
-          if c == "update_id" else F.col(c)
-          for c in S.WH_RATES.fieldNames()])
-    base = key_base if key_base is not None else max_value(hist, RATES.sk)
-    keyed = assign_keys(inserts, RATES.sk, ["product_sk", "fetched_at"], base=base)
-    new_rows = S.conform(stamp(keyed, load_ts, run_id, RATES.source_id), S.WH_RATES)
-    return updated.unionByName(new_rows)
+              .join(_product_keys(open_products), "product_id")
+              .select("product_sk", "product_id", "new_fetched", "new_rate"))
+    owners = product_versions.select(F.col("products_sk").alias("product_sk"), F.col("product_id").alias("owner"))
+    newest = (open_rates.groupBy("product_sk").agg(F.max(F.struct("fetched_at", sk, "rate_to_base")).alias("w"))
+              .join(owners, "product_sk")
+              .join(wanted.select(F.col("product_id").alias("owner"), F.lit(True).alias("owner_wanted")),
+                    "owner", "left"))
+    same = F.col("w.fetched_at").eqNullSafe(F.col("new_fetched")) & F.col("w.rate_to_base").eqNullSafe(F.col("new_rate"))
+    is_wanted, stored = F.col("product_id").isNotNull(), F.col("w").isNotNull()
+    changes = (wanted.join(newest, "product_sk", "full_outer")
+               .select("product_sk", F.col("new_fetched").alias("fetched_at"), F.col("new_rate").alias("rate_to_base"),
+                       F.col(f"w.{sk}").alias(sk),
+                       (stored & F.when(is_wanted, ~same).otherwise(F.col("owner_wanted").isNull())).alias("_close"),
+                       (is_wanted & (~stored | ~same)).alias("_insert"))
+               .filter("_close OR _insert").checkpoint(eager=True))
+    closed, inserted = changes.agg(F.count_if("_close"), F.count_if("_insert")).first()
+    rows = S.conform(with_closed(open_rates, sk, changes.filter("_close"), load_ts, run_id), S.WH_RATES)
+    if inserted:
+        fresh = changes.filter("_insert").select("product_sk", "fetched_at", "rate_to_base")
+        keyed = assign_keys(fresh, sk, ["product_sk", "fetched_at"], base=key_base)
+        rows = rows.unionByName(S.conform(stamp(keyed, load_ts, run_id, RATES.source_id), S.WH_RATES))
+    return rows, closed, inserted
 
 
 # Source tables whose rows each kind of change-log edit can alter.
@@ -209,54 +183,76 @@ PARENTS = {"categories": (), "users": (), "products": ("categories",),
            "reviews": ("products", "users"), "locations": ("products",)}
 
 
-def changed_rows(df: DataFrame, run_id: int) -> int:
-    """Rows this run closed or inserted."""
-    return int(df.agg(F.count_if((F.col("update_id") == run_id) | (F.col("insert_id") == run_id)))
-               .first()[0])
+def _stored(out: HistoryStore, entity: Entity, before: TableParts, run_id: int,
+            merged: tuple[DataFrame, int, int]) -> TableParts:
+    """Write what a merge gave; a table without changes keeps its parts."""
+    rows, closed, inserted = merged
+    if not closed and not inserted:
+        return before.unchanged()
+    folder = out.write(rows, entity.table, entity.schema, run_id)
+    still_open = before.open_rows - closed + inserted
+    parts = [p for p in before.parts if not p.endswith(f"/{PART}=0")]
+    parts += [f"{folder}/{PART}={run_id}"] * bool(closed) + [f"{folder}/{PART}=0"] * bool(still_open)
+    return TableParts(tuple(parts), before.total_rows + inserted, still_open, closed, inserted,
+                      before.max_key + inserted)
 
 
-def warehouse_incremental_load(history_in: TableStore, source: TableStore, staged: DataFrame,
-                               load_ts: dt.datetime, out: TableStore,
+def warehouse_incremental_load(history_in: HistoryStore, source: TableStore, staged: DataFrame,
+                               load_ts: dt.datetime, out: HistoryStore,
                                unchanged_sources: frozenset[str] = frozenset()) -> DataFrame:
-    """Job: merge the source snapshot and newest rates into new history.
-
-    Reads `history_in`, writes every table to `out`.  One load time and one
-    run id for the whole run; a run that changes nothing stores no id, so
-    the next run gets the same one.  `unchanged_sources` names source tables
-    known to equal the snapshot `history_in` was last merged with; such a
-    table whose parents gained no versions in this run cannot change, so
-    its history is carried over instead of merged.  Returns per-table counts.
+    """Job: merge the source snapshot and newest rates into the history.
+
+    Reads the open versions of `history_in` and writes changed tables to
+    `out`, which may be the same history.  One load time and one run id for
+    the whole run; a run that changes nothing stores no id, so the next run
+    gets the same one.  `unchanged_sources` names source tables known to
+    equal the snapshot `history_in` was last merged with; such a table is not
+    compared when its parents did not change either.  Returns the counts of
+    `history_summary`.
     """
-    spark = staged.sparkSession
-    hist = read_history(history_in)
-    run_id, maxima = run_id_and_key_maxima(hist)
-    written: dict[str, DataFrame] = {}
-    moved: dict[str, bool] = {}
+    run_id = history_in.last_run + 1
+    tables: dict[str, TableParts] = {}
+    opened: dict[str, DataFrame] = {}
 
     def snapshot(entity: Entity) -> DataFrame:
         src = source.read(entity.table, S.SOURCE_TABLES[entity.table])
         if entity is CATEGORIES or entity is USERS:
             return src.withColumn("resolved", F.lit(True))
         if entity is PRODUCTS:
-            return resolve_products(src, written["categories"])
+            return resolve_products(src, opened["categories"])
         if entity is REVIEWS:
-            return resolve_reviews(src, written["products"], written["users"])
-        return resolve_locations(src, written["products"])
+            return resolve_reviews(src, opened["products"], opened["users"])
+        return resolve_locations(src, opened["products"])
+
+    def changed(table: str) -> bool:
+        return tables[table].closed_rows + tables[table].inserted_rows > 0
 
     for entity in (CATEGORIES, USERS, PRODUCTS, REVIEWS, LOCATIONS):
-        t = entity.table
-        carry = t in unchanged_sources and not any(moved[p] for p in PARENTS[t])
-        if carry:
-            written[t] = out.write(hist[t], t, entity.schema)
-            moved[t] = False
+        t, before = entity.table, history_in.table(entity.table)
+        if t in unchanged_sources and not any(changed(p) for p in PARENTS[t]):
+            tables[t] = before.unchanged()
         else:
-            written[t] = out.write(merge(entity, hist[t], snapshot(entity), load_ts, run_id,
-                                         maxima[t]), t, entity.schema)
-            moved[t] = changed_rows(written[t], run_id) > 0 if unchanged_sources else True
-    out.write(merge_rates(hist["exchange_rates"], written["products"],
-                          source.read("products", S.PRODUCTS), staged, load_ts, run_id,
-                          maxima[RATES.table]), RATES.table, RATES.schema)
-    return history_summary(spark, out, run_id)
+            tables[t] = _stored(out, entity, before, run_id,
+                                merge(entity, history_in.read_open(t, entity.schema), snapshot(entity), load_ts,
+                                      run_id, before.max_key))
+        opened[t] = out.read_parts(tables[t], entity.schema, open_only=True)
+    t, before = RATES.table, history_in.table(RATES.table)
+    tables[t] = _stored(out, RATES, before, run_id, merge_rates(
+        history_in.read_open(t, RATES.schema), opened["products"], out.read_parts(tables["products"], PRODUCTS.schema),
+        source.read("products", S.PRODUCTS), staged, load_ts, run_id, before.max_key))
+    out.finish(run_id if any(map(changed, tables)) else history_in.last_run, tables)
+    return history_summary(out, run_id)
+
+
+def compact_history(history: HistoryStore, out: HistoryStore) -> None:
+    """Job: rewrite the history to `out` with one folder per part, whatever loads wrote it."""
+    tables = {}
+    for e in ENTITIES:
+        before = history.table(e.table)
+        folder = out.write(history.read(e.table, e.schema), e.table, e.schema, history.last_run)
+        parts = {p.rsplit("/", 1)[1] for p in before.parts}
+        tables[e.table] = replace(before, parts=tuple(f"{folder}/{p}" for p in sorted(parts)))
+    out.finish(history.last_run, tables)
 
 
 def rates_with_product_id(rates_hist: DataFrame, products_hist: DataFrame) -> DataFrame:

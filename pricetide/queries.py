@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
-from pricetide.build import LAST_DAY, REPORT_DAY, T1, T2, T3, Build, build_for, copy_store, staged_before
+from pricetide.build import LAST_DAY, REPORT_DAY, T1, T2, T3, T4, Build, build_for, copy_store, staged_before
 from pricetide.plans import (
     catalog, changes, coverage, edits, price_history, quality, rate_runs, rates, refresh, related, replay, reports,
     star, star_history, timeline, warehouse,
 )
 from pricetide.session import new_work_dir
 from pricetide.sources import csv_files
+from pricetide.sources.history import HistoryStore, part_rows
 from pricetide.sources.tables import TableStore
 
 
@@ -196,7 +197,7 @@ def warehouse_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _rows(spark, b.result("h2_summary"), _SUMMARY_INC)
 
 
-def _history(store: TableStore) -> dict[str, DataFrame]:
+def _history(store: HistoryStore) -> dict[str, DataFrame]:
     return warehouse.read_history(store)
 
 
@@ -274,9 +275,8 @@ def warehouse_full_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A second full load at T3 over H2 with S2: run id and keys continue."""
     b = _b(spark, sf_dir)
     prior = b.h2()
-    prior_hist = _history(prior)
-    prior_max = {e.table: warehouse.max_value(prior_hist[e.table], e.sk) for e in warehouse.ENTITIES}
-    out = TableStore(spark, new_work_dir(spark, "reload"))
+    prior_max = {t: prior.table(t).max_key for t in warehouse.TABLE_ORDER}
+    out = HistoryStore(spark, new_work_dir(spark, "reload"))
     summary = warehouse.warehouse_full_load(b.s2(), staged_before(b.staged(), T3), T3, prior, out)
     new_hist = _history(out)
     mins = {e.table: new_hist[e.table].agg(F.min(e.sk)).first()[0] for e in warehouse.ENTITIES}
@@ -286,6 +286,16 @@ def warehouse_full_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
                               "prior_max_key bigint")
 
 
+def warehouse_history_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parts of a compacted history after one more incremental load on it."""
+    b, root = _b(spark, sf_dir), new_work_dir(spark, "compaction")
+    source, history = TableStore(spark, f"{root}/source"), HistoryStore(spark, f"{root}/warehouse")
+    edits.apply_catalog_edits(b.s1(), b.table("catalog_edits"), T4, source)
+    warehouse.compact_history(b.h2(), history)
+    warehouse.warehouse_incremental_load(history, source, staged_before(b.staged(), T4), T4, history)
+    return part_rows(history, S.WAREHOUSE_TABLES)
+
+
 # ---- star ---------------------------------------------------------------------------
 
 def star_full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -366,8 +376,9 @@ def star_history_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def initial_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     b, root = _b(spark, sf_dir), new_work_dir(spark, "initial-build")
-    layers = [TableStore(spark, f"{root}/{layer}") for layer in ("source", "staging", "warehouse", "star")]
-    rows = refresh.initial_build(b.table("catalog_rows"), b.table("rate_payloads"), T1, *layers)
+    source, staging, star_store = (TableStore(spark, f"{root}/{layer}") for layer in ("source", "staging", "star"))
+    rows = refresh.initial_build(b.table("catalog_rows"), b.table("rate_payloads"), T1, source, staging,
+                                 HistoryStore(spark, f"{root}/warehouse"), star_store)
     return _rows(spark, rows, "layer string, table_name string, row_count bigint")
 
 
@@ -376,7 +387,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     star_store = TableStore(spark, f"{root}/star")
     copy_store(b.x1(), star_store, S.STAR_TABLES)
     result = refresh.daily_refresh(b.h1(), b.s2(), staged_before(b.staged(), T2), T2,
-                                   TableStore(spark, f"{root}/warehouse"), star_store)
+                                   HistoryStore(spark, f"{root}/warehouse"), star_store)
     return _rows(spark, result.rows(), "layer string, table_name string, row_count bigint, changed_rows bigint")
 
 

@@ -9,6 +9,7 @@ from pricetide import schemas as S
 from pricetide.build import T1, T2, build_for, copy_store, staged_before
 from pricetide.plans import refresh
 from pricetide.session import new_work_dir
+from pricetide.sources.history import HistoryStore
 from pricetide.sources.tables import FrameStore, TableStore
 
 
@@ -37,5 +38,5 @@ def test_star_is_untouched_when_the_merge_fails(spark, odd):
     before = {t: star_store.count(t) for t in S.STAR_TABLES}
     with pytest.raises(KeyError):
         refresh.daily_refresh(b.h1(), FrameStore({}), staged_before(b.staged(), T2), T2,
-                              TableStore(spark, f"{root}/warehouse"), star_store)
+                              HistoryStore(spark, f"{root}/warehouse"), star_store)
     assert {t: star_store.count(t) for t in S.STAR_TABLES} == before
