@@ -48,22 +48,35 @@ class RefreshResult:
 _DIM_SOURCE = {"dim_category": "categories", "dim_product": "products", "dim_location": "locations"}
 
 
+def merge_warehouse(history: HistoryStore, source: TableStore, staged: DataFrame, load_ts: dt.datetime,
+                    warehouse_out: HistoryStore, unchanged_sources: frozenset[str] = frozenset()) -> list[tuple]:
+    """First step of the refresh: table_name, total, open, closed and inserted rows, run_id."""
+    return [tuple(r) for r in warehouse_incremental_load(
+        history, source, staged, load_ts, warehouse_out, unchanged_sources).collect()]
+
+
+def append_star(summary: list[tuple], warehouse_out: HistoryStore, star_store: TableStore,
+                in_step: bool) -> RefreshResult:
+    """Second step: append what the merged warehouse adds to the star.
+
+    `in_step` says that the star has every dimension row of the warehouse
+    before this merge, so tables that gained no versions are not searched.
+    """
+    moved = {t: int(c) + int(i) for t, _tot, _o, c, i, _r in summary}
+    quiet = frozenset(d for d, t in _DIM_SOURCE.items() if in_step and moved[t] == 0)
+    star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store, quiet).collect()]
+    return RefreshResult(run_id=int(summary[0][5]), warehouse=summary, star=star_summary)
+
+
 def daily_refresh(history: HistoryStore, source: TableStore, staged: DataFrame, load_ts: dt.datetime,
-                  warehouse_out: HistoryStore, star_store: TableStore,
-                  unchanged_sources: frozenset[str] = frozenset()) -> RefreshResult:
+                  warehouse_out: HistoryStore, star_store: TableStore) -> RefreshResult:
     """Merge the warehouse into `warehouse_out`, then append the star in place.
 
     The star step only runs when the warehouse step returned; an error in
     the merge propagates before anything is appended to the star.
-    `unchanged_sources` is passed to the merge (see there); dimensions whose
-    warehouse table then gained no versions are not searched for new rows.
     """
-    summary = [tuple(r) for r in warehouse_incremental_load(
-        history, source, staged, load_ts, warehouse_out, unchanged_sources).collect()]
-    moved = {t: int(c) + int(i) for t, _tot, _o, c, i, _r in summary}
-    quiet = frozenset(d for d, t in _DIM_SOURCE.items() if unchanged_sources and moved[t] == 0)
-    star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store, quiet).collect()]
-    return RefreshResult(run_id=int(summary[0][5]), warehouse=summary, star=star_summary)
+    summary = merge_warehouse(history, source, staged, load_ts, warehouse_out)
+    return append_star(summary, warehouse_out, star_store, in_step=False)
 
 
 def initial_build(catalog_rows: DataFrame, payloads: DataFrame, load_ts: dt.datetime, source: TableStore,

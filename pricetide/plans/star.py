@@ -11,6 +11,8 @@ rows.  Dimensions are joined first and the fan-out by location comes last.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from pricetide import schemas as S
 from pricetide.functions.cleaning import calendar_parts
 from pricetide.operators.keys import assign_keys, max_value
 from pricetide.operators.scd2 import current
+from pricetide.session import together
 from pricetide.sources.history import HistoryStore
-from pricetide.sources.tables import TableStore
+from pricetide.sources.tables import TableStore, small_frame
 
 DIMENSIONS = ("dim_date", "dim_category", "dim_product", "dim_location")
 STAR_ORDER = DIMENSIONS + ("fact_pricing",)
@@ -172,14 +175,13 @@ def dimension_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame
     maxima = maxima if maxima is not None else key_maxima(star)
     natural = {"dim_date": "full_date", "dim_category": "category_id",
                "dim_product": "product_id", "dim_location": "location_id"}
-    out = {}
-    for t in DIMENSIONS:
-        if t in skip:
-            continue
-        unseen = rows[t].join(star[t].select(natural[t]), natural[t], "left_anti")
-        base = maxima[t]
-        out[t] = key_dimension(t, unseen, base)
-    return out
+
+    def unseen(t: str) -> DataFrame:
+        new = rows[t].join(star[t].select(natural[t]), natural[t], "left_anti")
+        return key_dimension(t, new, maxima[t])
+
+    searched = [t for t in DIMENSIONS if t not in skip]
+    return dict(zip(searched, together([partial(unseen, t) for t in searched])))
 
 
 def fact_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
@@ -209,28 +211,24 @@ def star_incremental_load(warehouse_store: HistoryStore, star_store: TableStore,
     spark = star_store.spark
     wh = _warehouse(warehouse_store)
     star = read_star(star_store)
-    appended = {}
     maxima = key_maxima(star)
-    dim_new = dimension_appends(star, wh, skip=unchanged, maxima=maxima)
-    for t in DIMENSIONS:
-        if t not in dim_new:
-            appended[t] = 0
-            continue
-        appended[t] = dim_new[t].count()
-        if appended[t]:
-            star_store.append(dim_new[t], t, S.STAR_TABLES[t])
+
+    def append(t: str, rows: DataFrame) -> int:
+        n = rows.count()
+        if n:
+            star_store.append(rows, t, S.STAR_TABLES[t])
         elif not star_store.exists(t):
-            star_store.write(dim_new[t], t, S.STAR_TABLES[t])
+            star_store.write(rows, t, S.STAR_TABLES[t])
+        return n
+
+    dim_new = dimension_appends(star, wh, skip=unchanged, maxima=maxima)
+    appended = dict.fromkeys(DIMENSIONS, 0)
+    appended |= zip(dim_new, together([partial(append, t, rows) for t, rows in dim_new.items()]))
     dims_now = {t: star_store.read(t, S.STAR_TABLES[t]) for t in DIMENSIONS}
-    facts = fact_appends(star, wh, dims_now, maxima["fact_pricing"])
-    appended["fact_pricing"] = facts.count()
-    if appended["fact_pricing"]:
-        star_store.append(facts, "fact_pricing", S.FACT_PRICING)
-    elif not star_store.exists("fact_pricing"):
-        star_store.write(facts, "fact_pricing", S.FACT_PRICING)
+    appended["fact_pricing"] = append("fact_pricing", fact_appends(star, wh, dims_now, maxima["fact_pricing"]))
     counts = {r["table_name"]: r["row_count"] for r in star_counts(spark, star_store).collect()}
-    return spark.createDataFrame(
-        [(t, int(appended[t]), int(counts[t])) for t in STAR_ORDER],
+    return small_frame(
+        spark, [(t, int(appended[t]), int(counts[t])) for t in STAR_ORDER],
         "table_name string, appended_rows bigint, row_count bigint")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from pricetide import schemas as S
 from pricetide.operators.keys import assign_keys, next_run_id
 from pricetide.operators.scd2 import Entity, current, first_versions, merge, stamp, with_closed
 from pricetide.plans.rates import latest_rates, usd_rates
+from pricetide.session import together
 from pricetide.sources.history import PART, HistoryStore, TableParts
-from pricetide.sources.tables import TableStore
+from pricetide.sources.tables import TableStore, small_frame
 
 CATEGORIES = Entity("categories", "categories_sk", "category_id", S.WH_CATEGORIES)
 USERS = Entity("users", "users_sk", "user_id", S.WH_USERS)
@@ -125,8 +127,8 @@ def history_summary(store: HistoryStore, run_id: int) -> DataFrame:
     """Per table: total, open, closed-by-run and inserted-by-run row counts."""
     rows = [(e.table, t.total_rows, t.open_rows, t.closed_rows, t.inserted_rows, run_id)
             for e in ENTITIES for t in [store.table(e.table)]]
-    return store.spark.createDataFrame(rows, "table_name string, total_rows bigint, open_rows bigint, "
-                                             "closed_rows bigint, inserted_rows bigint, run_id int")
+    return small_frame(store.spark, rows, "table_name string, total_rows bigint, open_rows bigint, "
+                                          "closed_rows bigint, inserted_rows bigint, run_id int")
 
 
 # ---- incremental load ---------------------------------------------------------
@@ -227,20 +229,23 @@ def warehouse_incremental_load(history_in: HistoryStore, source: TableStore, sta
     def changed(table: str) -> bool:
         return tables[table].closed_rows + tables[table].inserted_rows > 0
 
-    for entity in (CATEGORIES, USERS, PRODUCTS, REVIEWS, LOCATIONS):
+    def load(entity: Entity) -> None:
         t, before = entity.table, history_in.table(entity.table)
         if t in unchanged_sources and not any(changed(p) for p in PARENTS[t]):
             tables[t] = before.unchanged()
+        elif entity is RATES:
+            tables[t] = _stored(out, entity, before, run_id, merge_rates(
+                history_in.read_open(t, entity.schema), opened["products"],
+                out.read_parts(tables["products"], PRODUCTS.schema), source.read("products", S.PRODUCTS), staged,
+                load_ts, run_id, before.max_key))
         else:
-            tables[t] = _stored(out, entity, before, run_id,
-                                merge(entity, history_in.read_open(t, entity.schema), snapshot(entity), load_ts,
-                                      run_id, before.max_key))
+            tables[t] = _stored(out, entity, before, run_id, merge(
+                entity, history_in.read_open(t, entity.schema), snapshot(entity), load_ts, run_id, before.max_key))
         opened[t] = out.read_parts(tables[t], entity.schema, open_only=True)
-    t, before = RATES.table, history_in.table(RATES.table)
-    tables[t] = _stored(out, RATES, before, run_id, merge_rates(
-        history_in.read_open(t, RATES.schema), opened["products"], out.read_parts(tables["products"], PRODUCTS.schema),
-        source.read("products", S.PRODUCTS), staged, load_ts, run_id, before.max_key))
-    out.finish(run_id if any(map(changed, tables)) else history_in.last_run, tables)
+
+    for independent in ((CATEGORIES, USERS), (PRODUCTS,), (REVIEWS, LOCATIONS, RATES)):
+        together([partial(load, entity) for entity in independent])
+    out.finish(run_id if any(map(changed, tables)) else history_in.last_run, {t: tables[t] for t in TABLE_ORDER})
     return history_summary(out, run_id)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint base for one run's tables."""
     return f"{checkpoint_base(spark)}/pricetide-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def together(jobs: list[Callable[[], object]]) -> list:
+    """Start Spark jobs that do not depend on each other at the same time; returns their results in order.
+
+    Small jobs leave most executors idle, so independent tables need not wait
+    for each other.  All jobs end before an error of one of them is raised.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        started = [pool.submit(job) for job in jobs]
+    return [s.result() for s in started]

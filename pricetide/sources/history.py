@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.schemas import conform, empty
-from pricetide.sources.tables import TableStore
+from pricetide.sources.tables import TableStore, small_frame
 
 PART = "closed_by_run"  # 0: the open versions
 LOADS = "loads"
@@ -87,7 +87,7 @@ class HistoryStore:
         """Log a load: from now on the history consists of `tables`."""
         load_no = self._state()[0] + 1
         rows = [(load_no, run_id, name, list(t.parts), *astuple(t)[1:]) for name, t in tables.items()]
-        self._log.append(self.spark.createDataFrame(rows, _LOADS_SCHEMA).coalesce(1), LOADS)
+        self._log.append(small_frame(self.spark, rows, _LOADS_SCHEMA).coalesce(1), LOADS)
         self._loaded = (load_no, run_id, dict(tables))
 
 

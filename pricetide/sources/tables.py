@@ -7,7 +7,9 @@ whose last write did not finish is an error, not an empty table.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricetide.schemas import conform, empty
@@ -66,6 +68,14 @@ class TableStore:
         return self.read(name).count() if self.exists(name) else 0
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A few result rows as a frame; passed as one Arrow table, so no Python worker starts for them."""
+    schema = StructType.fromDDL(ddl)
+    columns = list(zip(*rows)) or [()] * len(schema)
+    arrow = to_arrow_schema(schema)
+    return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, arrow.types)], schema=arrow), schema)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

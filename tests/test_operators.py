@@ -60,7 +60,9 @@ def test_merge_keeps_type2_invariants(spark, runs):
         at = t0 + dt.timedelta(days=i)
         rows = [(k, v, ok) for k, (v, ok) in snap.items()]
         df = spark.createDataFrame(rows, "user_id string, user_name string, resolved boolean")
-        hist = spark.createDataFrame(merge(ENTITY, hist, df, at, i).collect(), S.WH_USERS)
+        merged, closed, inserted = merge(ENTITY, current(hist), df, at, i, hist.count())
+        hist = spark.createDataFrame(hist.filter(~is_open()).collect() + merged.collect(), S.WH_USERS)
+        assert (closed, inserted) == (hist.filter(f"update_id = {i}").count(), hist.filter(f"insert_id = {i}").count())
         # Expected open state: resolved rows take the new value, unresolved keep the old one.
         prev = {k: (v if ok else prev[k]) for k, (v, ok) in snap.items() if ok or k in prev}
     h = [r.asDict() for r in hist.collect()]
