@@ -23,17 +23,17 @@ _PID = "_key_part"
 _POS = "_key_pos"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def assign_keys(df: DataFrame, key: str, order: list[Column | str], base: int = 0) -> DataFrame:
-    """Add `key` = base + 1, 2, ... following `order` (ascending)."""
+    """Add `key` = base + 1, 2, ... following `order` (ascending).
+
+    The number of partitions is left open, so adaptive execution joins
+    neighbouring small ones.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     staged = (
-        df.repartitionByRange(_partitions(df), *order_cols)
+        df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .select("*", F.spark_partition_id().alias(_PID),
                 F.monotonically_increasing_id().alias(_POS))

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
+from pricetide.functions.cleaning import cut
 from pricetide.operators.keys import assign_keys, max_value
 from pricetide.session import ensure_checkpoint_dir
 from pricetide.sources.tables import TableStore
@@ -54,6 +55,28 @@ def edit_is(entity: str, action: str) -> Column:
     return (F.col("entity") == entity) & (F.col("action") == action)
 
 
+TEXT_WIDTHS = {
+    "category_name": S.NAME_LEN, "product_id": S.ID_LEN, "product_name": S.NAME_LEN, "currency": S.CURRENCY_LEN,
+    "user_id": S.ID_LEN, "user_name": S.NAME_LEN, "review_id": S.ID_LEN, "review_title": S.NAME_LEN,
+    "country": S.PLACE_LEN, "city": S.PLACE_LEN,
+}
+# What an inserted row of each entity must have.
+REQUIRED = {
+    "category": ("category_name",), "product": ("product_id", "product_name", "actual_price"),
+    "user": ("user_id", "user_name"), "review": ("review_id",),
+}
+
+
+def storable(edits: DataFrame) -> DataFrame:
+    """Edits as the source tables can hold them: texts cut to their column's width, inserts without a
+    required value left out."""
+    lacking = F.lit(False)
+    for entity, columns in REQUIRED.items():
+        for c in columns:
+            lacking = lacking | (edit_is(entity, "insert") & F.col(c).isNull())
+    return edits.filter(~lacking).withColumns({c: cut(c, n) for c, n in TEXT_WIDTHS.items()})
+
+
 # ---- categories -----------------------------------------------------------------
 
 def category_timeline(categories: DataFrame, edits: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pricetide import schemas as S
 from pricetide.operators.keys import assign_keys, max_value
 from pricetide.plans.edits import (
     NEVER, SEQ, PRODUCT_FIELDS, edit_is, alive_at, category_timeline, product_intervals,
-    resolve_category_at, user_timeline,
+    resolve_category_at, storable, user_timeline,
 )
 from pricetide.session import ensure_checkpoint_dir
 from pricetide.sources.tables import TableStore
@@ -133,6 +133,7 @@ def review_timeline(reviews: DataFrame, e: DataFrame, intervals: DataFrame,
 def timeline_frames(base: TableStore, ordered: DataFrame) -> dict[str, DataFrame]:
     """The five timeline tables of `base` under the ordered log `ordered`."""
     ensure_checkpoint_dir(ordered.sparkSession)
+    ordered = storable(ordered)
     cats0 = base.read("categories", S.CATEGORIES)
     prods = base.read("products", S.PRODUCTS)
     cats = category_timeline(cats0, ordered)

@@ -14,6 +14,10 @@ PRODUCT_FIELDS = ("product_name", "discounted_price", "actual_price", "discount_
                   "rating", "rating_count", "currency")
 
 
+TEXT_WIDTHS = {"country": 100, "city": 100, "currency": 10, "category_name": 255, "product_id": 255,
+               "product_name": 255, "user_id": 255, "user_name": 255, "review_id": 255, "review_title": 255}
+
+
 def _v(x):
     if x is None:
         return None
@@ -36,6 +40,7 @@ def apply_edits(s1: dict[str, list[dict]], edits: pd.DataFrame, before) -> dict[
     next_loc = max(locations, default=0) + 1
     for rec in e.to_dict("records"):
         r = {k: _v(v) for k, v in rec.items()}
+        r |= {k: r[k][:n] for k, n in TEXT_WIDTHS.items() if r[k] is not None}
         ent, act, pid = r["entity"], r["action"], r["product_id"]
         if ent == "category" and act == "insert":
             name = r["category_name"]
@@ -43,7 +48,7 @@ def apply_edits(s1: dict[str, list[dict]], edits: pd.DataFrame, before) -> dict[
                 cats[name] = next_cat
                 next_cat += 1
         elif ent == "product" and act == "insert":
-            if pid is not None and pid not in products:
+            if None not in (pid, r["product_name"], r["actual_price"]) and pid not in products:
                 row = {f: r[f] for f in PRODUCT_FIELDS}
                 row.update(product_id=pid, category_id=cats.get(r["category_name"]),
                            about_product=None, product_link=None)
@@ -61,7 +66,7 @@ def apply_edits(s1: dict[str, list[dict]], edits: pd.DataFrame, before) -> dict[
                 reviews = {k: v for k, v in reviews.items() if v["product_id"] != pid}
                 locations = {k: v for k, v in locations.items() if v["product_id"] != pid}
         elif ent == "user" and act == "insert":
-            if r["user_id"] is not None and r["user_id"] not in users:
+            if None not in (r["user_id"], r["user_name"]) and r["user_id"] not in users:
                 users[r["user_id"]] = r["user_name"]
         elif ent == "user" and act == "update":
             if r["user_id"] in users and r["user_name"] is not None:
