@@ -68,8 +68,16 @@ def stamp(df: DataFrame, load_ts, run_id: int, source_id: int) -> DataFrame:
 
 def first_versions(entity: Entity, rows: DataFrame, load_ts, run_id: int, key_base: int,
                    order: list[str] | None = None) -> DataFrame:
-    """Open first versions of `rows`, keyed above `key_base` in natural-key order."""
-    keyed = assign_keys(rows, entity.sk, order or [entity.key], base=key_base)
+    """Open first versions of `rows`, keyed above `key_base` in natural-key order.
+
+    Only the natural keys, which must be unique, are sorted and numbered; the
+    other columns join them afterwards.  With another `order` whole rows are
+    numbered.
+    """
+    if order:
+        keyed = assign_keys(rows, entity.sk, order, base=key_base)
+    else:
+        keyed = rows.join(assign_keys(rows.select(entity.key), entity.sk, [entity.key], base=key_base), entity.key)
     return S.conform(stamp(keyed, load_ts, run_id, entity.source_id), entity.schema)
 
 

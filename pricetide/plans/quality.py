@@ -3,15 +3,17 @@
 Parquet tables do not enforce keys, so what a database would reject is
 checked afterwards: NOT NULL, column widths, primary and unique keys
 (rows whose value is NULL or occurs more than once) and foreign keys
-(non-NULL values with no parent row).  Each check is one aggregation or
-anti join; the result has one row per check that failed.
+(non-NULL values with no parent row).  NULLs and widths take one pass per
+table, every other check one aggregation or anti join; the result has one
+row per check that failed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
@@ -20,17 +22,15 @@ from pricetide.operators.scd2 import is_open
 VIOLATIONS = "table_name string, check_kind string, column_name string, violations bigint"
 
 
-def _count(df: DataFrame, table: str, kind: str, column: str, cond: Column) -> DataFrame:
-    return df.agg(F.lit(table).alias("table_name"), F.lit(kind).alias("check_kind"),
-                  F.lit(column).alias("column_name"), F.count_if(cond).alias("violations"))
-
-
-def not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _count(df, table, "not_null", column, F.col(column).isNull())
-
-
-def too_long(df: DataFrame, table: str, column: str, n: int) -> DataFrame:
-    return _count(df, table, "length", column, F.char_length(column) > n)
+def row_checks(df: DataFrame, table: str, required: Iterable[str] = (),
+               widths: dict[str, int] | None = None) -> DataFrame:
+    """NULLs in `required` columns and texts over their `widths`, all counted in one pass over the table."""
+    checks = [("not_null", c, F.col(c).isNull()) for c in required]
+    checks += [("length", c, F.char_length(c) > n) for c, n in (widths or {}).items()]
+    counts = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("check_kind"),
+                                F.lit(column).alias("column_name"), F.count_if(bad).alias("violations"))
+                       for kind, column, bad in checks])
+    return df.agg(counts.alias("checks")).select(F.inline("checks"))
 
 
 def repeated(df: DataFrame, table: str, column: str, kind: str, null_counts: bool) -> DataFrame:
@@ -60,19 +60,13 @@ def source_constraint_violations(t: dict[str, DataFrame]) -> DataFrame:
     """Violations of the source tables' declared constraints."""
     c, p, u, r, loc = t["categories"], t["products"], t["users"], t["reviews"], t["locations"]
     parts = [
-        not_null(c, "categories", "category_name"),
-        not_null(p, "products", "product_id"), not_null(p, "products", "product_name"),
-        not_null(p, "products", "actual_price"),
-        not_null(u, "users", "user_id"), not_null(u, "users", "user_name"),
-        not_null(r, "reviews", "review_id"),
-        too_long(c, "categories", "category_name", S.NAME_LEN),
-        too_long(p, "products", "product_id", S.ID_LEN), too_long(p, "products", "product_name", S.NAME_LEN),
-        too_long(p, "products", "currency", S.CURRENCY_LEN),
-        too_long(u, "users", "user_id", S.ID_LEN), too_long(u, "users", "user_name", S.NAME_LEN),
-        too_long(r, "reviews", "review_id", S.ID_LEN), too_long(r, "reviews", "product_id", S.ID_LEN),
-        too_long(r, "reviews", "user_id", S.ID_LEN), too_long(r, "reviews", "review_title", S.NAME_LEN),
-        too_long(loc, "locations", "product_id", S.ID_LEN),
-        too_long(loc, "locations", "country", S.PLACE_LEN), too_long(loc, "locations", "city", S.PLACE_LEN),
+        row_checks(c, "categories", ["category_name"], {"category_name": S.NAME_LEN}),
+        row_checks(p, "products", ["product_id", "product_name", "actual_price"],
+                   {"product_id": S.ID_LEN, "product_name": S.NAME_LEN, "currency": S.CURRENCY_LEN}),
+        row_checks(u, "users", ["user_id", "user_name"], {"user_id": S.ID_LEN, "user_name": S.NAME_LEN}),
+        row_checks(r, "reviews", ["review_id"], {"review_id": S.ID_LEN, "product_id": S.ID_LEN,
+                                                 "user_id": S.ID_LEN, "review_title": S.NAME_LEN}),
+        row_checks(loc, "locations", widths={"product_id": S.ID_LEN, "country": S.PLACE_LEN, "city": S.PLACE_LEN}),
         repeated(c, "categories", "category_id", "primary_key", False),
         repeated(p, "products", "product_id", "primary_key", False),
         repeated(u, "users", "user_id", "primary_key", False),
@@ -103,9 +97,7 @@ def star_constraint_violations(star: dict[str, DataFrame]) -> DataFrame:
         repeated(loc, "dim_location", "location_id", "unique", True),
     ]
     for name, df in (("dim_date", d), ("dim_category", c), ("dim_product", p), ("dim_location", loc)):
-        for col in df.columns:
-            if col not in ("country", "city"):
-                parts.append(not_null(df, name, col))
+        parts.append(row_checks(df, name, [c for c in df.columns if c not in ("country", "city")]))
     parts += [
         dangling(f, "fact_pricing", "date_sk", d, "date_sk"),
         dangling(f, "fact_pricing", "product_sk", p, "product_sk"),

@@ -13,14 +13,16 @@ clipped to the view's dates and exploded to one row per day).  All
 requests share one join against the view unpivoted to (filter, value)
 keys, so the view is read once.  The remaining conditions are then
 checked on the joined pairs.  The per-request
-aggregates first collapse the view into cells of (date, category,
-product name, country, city) with exact decimal sums and counts, so the
-pairs they form are request x cell, not request x fact row.
+aggregates first collapse the view into cells with exact decimal sums and
+counts, grouped by date and by just those columns that a request filters
+on or shows: a request meets as many cells as its filters can tell apart,
+and one without lists meets one cell a day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ FILTERS = (("categories", "category_name"), ("product_names", "product_name"),
            ("countries", "country"), ("cities", "city"))
 # The list a request is matched through, most selective first.
 DRIVE_ORDER = ("product_names", "cities", "categories", "countries")
+# Bit mask of the filter columns a rolled-up cell is not grouped by, as grouping_id() gives it.
+LEFT_OUT = "left_out"
 
 
 def pricing_view(star: TableStore) -> DataFrame:
@@ -90,19 +94,24 @@ def _drive() -> Column:
 
 
 def match_requests(frame: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request, frame row) pairs that the request keeps: request columns plus frame columns.
+    """(request, frame row) pairs that the request keeps: request columns plus frame columns."""
+    return _match(frame, normalize_requests(requests), frame, ["_kind", "_value"])
 
-    `frame` carries full_date and the four filter columns (view rows or
+
+def _match(frame: DataFrame, normalized: DataFrame, dated: DataFrame, on: list[str]) -> DataFrame:
+    """Pairs of `normalized` requests and the rows they keep, joined on a probe key and other columns of `on`.
+
+    `dated` has the dates of `frame`, which carries full_date and the four filter columns (view rows or
     aggregated cells).  Each frame row is unpivoted to one (kind, value)
     probe key per filter it can be reached by, each request to one probe
     key per entry of its driving list (or per day of its clipped range),
     and both meet in a single equi-join; the full predicate then checks the
     other conditions.  Every pair comes from exactly one probe key.
     """
-    req = normalize_requests(requests).withColumn("_drive", _drive())
+    req = normalized.withColumn("_drive", _drive())
     req_cols = [c for c in req.columns if c != "_drive"]
     # Two scalars: the frame's first and last date bound the exploded days.
-    lo, hi = frame.agg(F.min("full_date"), F.max("full_date")).first()
+    lo, hi = dated.agg(F.min("full_date"), F.max("full_date")).first()
     lo_c, hi_c = F.lit(lo).cast("date"), F.lit(hi).cast("date")
     start, stop = F.greatest("date_from", lo_c), F.least("date_to", hi_c)
     none = F.array().cast("array<date>")
@@ -120,8 +129,7 @@ def match_requests(frame: DataFrame, requests: DataFrame) -> DataFrame:
     keys.append(F.struct(F.lit("dates").alias("k"), F.col("full_date").cast("string").alias("v")))
     reach = frame.select("*", F.explode(F.array(*keys)).alias("_probe")).select(
         *frame.columns, F.col("_probe.k").alias("_kind"), F.col("_probe.v").alias("_value"))
-    pairs = probes.join(reach, ["_kind", "_value"]).drop("_kind", "_value")
-    return pairs.filter(request_predicate())
+    return probes.join(reach, on).drop(*on).filter(request_predicate())
 
 
 def price_cells(view: DataFrame) -> DataFrame:
@@ -138,6 +146,25 @@ def price_cells(view: DataFrame) -> DataFrame:
         F.sum("rate_to_base").alias("sum_rate"), F.count("rate_to_base").alias("n_rate"))
 
 
+def roll_up(cells: DataFrame, shown: tuple[str, ...]) -> DataFrame:
+    """Cells summed up once for every set of filter columns that holds the `shown` ones."""
+    columns = [column for _, column in FILTERS]
+    others = [c for c in columns if c not in shown]
+    sets = [["full_date", *shown, *chosen] for n in range(len(others) + 1) for chosen in combinations(others, n)]
+    sums = [F.sum(c).alias(c) for c in cells.columns if c.startswith(("n_", "sum_"))]
+    return cells.groupingSets(sets, "full_date", *columns).agg(F.grouping_id().alias(LEFT_OUT), *sums)
+
+
+def match_cells(cells: DataFrame, requests: DataFrame, shown: tuple[str, ...] = ()) -> DataFrame:
+    """(request, cell) pairs, cells grouped by date, the request's filter columns and the `shown` columns."""
+    req = normalize_requests(requests)
+    left_out = F.lit(0).cast("long")
+    for place, (name, column) in enumerate(reversed(FILTERS)):
+        if column not in shown:
+            left_out = left_out + F.when(F.col(name).isNull(), 1 << place).otherwise(0)
+    return _match(roll_up(cells, shown), req.withColumn(LEFT_OUT, left_out), cells, ["_kind", "_value", LEFT_OUT])
+
+
 def exact_mean(total: str, n: str) -> Column:
     """Decimal sum turned to double, divided by the count; NULL when there is nothing."""
     return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
@@ -153,10 +180,20 @@ def pricing_detail(view: DataFrame, requests: DataFrame) -> DataFrame:
     return match_requests(view, requests).select("request_id", *S.PRICING_VIEW.fieldNames())
 
 
+def write_detail(view: DataFrame, requests: DataFrame, out: TableStore) -> DataFrame:
+    """Write the detail rows, one folder per request; returns a frame reading them.
+
+    The rows of a request meet in few tasks, so its folder gets few files;
+    large requests are split.
+    """
+    detail = pricing_detail(view, requests).hint("rebalance", F.col("request_id"))
+    return out.write(detail, "pricing_detail", partition_by=["request_id"])
+
+
 def record_counts(view: DataFrame, requests: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     cells = cells if cells is not None else price_cells(view)
-    kept = match_requests(cells, requests).groupBy("request_id").agg(F.sum("n_rows").alias("_n"))
-    total = view.count()
+    kept = match_cells(cells, requests).groupBy("request_id").agg(F.sum("n_rows").alias("_n"))
+    total = cells.agg(F.sum("n_rows")).first()[0] or 0
     return (requests.select("request_id").join(kept, "request_id", "left")
             .select("request_id", F.coalesce("_n", F.lit(0)).cast("long").alias("filtered_rows"),
                     F.lit(total).cast("long").alias("total_rows")))
@@ -164,7 +201,7 @@ def record_counts(view: DataFrame, requests: DataFrame, cells: DataFrame | None
 
 def pricing_kpis(view: DataFrame, requests: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     cells = cells if cells is not None else price_cells(view)
-    pairs = match_requests(cells, requests)
+    pairs = match_cells(cells, requests, ("country",))
     sums = pairs.groupBy("request_id").agg(
         F.sum("sum_price").alias("sp"), F.sum("n_price").alias("np"),
         F.sum("sum_discount").alias("sd"), F.sum("n_discount").alias("nd"),
@@ -180,7 +217,7 @@ def pricing_kpis(view: DataFrame, requests: DataFrame, cells: DataFrame | None =
 
 def _avg_by(view: DataFrame, requests: DataFrame, column: str, cells: DataFrame | None) -> DataFrame:
     cells = cells if cells is not None else price_cells(view)
-    pairs = match_requests(cells, requests).filter(F.col(column).isNotNull())
+    pairs = match_cells(cells, requests, (column,)).filter(F.col(column).isNotNull())
     return (pairs.groupBy("request_id", column)
             .agg(F.sum("sum_price").alias("sp"), F.sum("n_price").alias("np"))
             .select("request_id", column, exact_mean("sp", "np").alias("avg_actual_price"))
@@ -199,7 +236,7 @@ def price_trend_pivot(view: DataFrame, requests: DataFrame, cells: DataFrame | N
     """Long-form date x product-name matrix of mean price for requests that pick products."""
     cells = cells if cells is not None else price_cells(view)
     picking = requests.filter(F.size(F.array_distinct("product_names")) > 0)
-    pairs = match_requests(cells, picking)
+    pairs = match_cells(cells, picking, ("product_name",))
     return (pairs.groupBy("request_id", "full_date", "product_name")
             .agg(F.sum("sum_price").alias("sp"), F.sum("n_price").alias("np"))
             .select("request_id", "full_date", "product_name",
@@ -243,9 +280,7 @@ def report_batch(view: DataFrame, requests: DataFrame, out: TableStore) -> DataF
         counts = []
         for name, df in outputs.items():
             counts.append((name, out.write(df, name).count()))
-        detail = pricing_detail(view, requests)
-        out.write(detail, "pricing_detail", partition_by=["request_id"])
-        counts.append(("pricing_detail", out.read("pricing_detail").count()))
+        counts.append(("pricing_detail", write_detail(view, requests, out).count()))
     finally:
         cells.unpersist()
         view.unpersist()

@@ -11,7 +11,7 @@ rows.  Dimensions are joined first and the fan-out by location comes last.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +32,17 @@ def read_star(store: TableStore) -> dict[str, DataFrame]:
     return {t: store.read(t, S.STAR_TABLES[t]) for t in STAR_ORDER}
 
 
+def table_sizes(star: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """Largest surrogate key (0 when empty) and row count of each star table, in one aggregation."""
+    keys = [star[t].select(F.lit(t).alias("t"), F.col(S.STAR_TABLES[t].fieldNames()[0]).alias("sk"))
+            for t in STAR_ORDER]
+    found = {r.t: (int(r.sk or 0), r.n) for r in reduce(DataFrame.unionByName, keys).groupBy("t")
+             .agg(F.max("sk").alias("sk"), F.count(F.lit(1)).alias("n")).collect()}
+    return {t: found.get(t, (0, 0)) for t in STAR_ORDER}
+
+
 def key_maxima(star: dict[str, DataFrame]) -> dict[str, int]:
-    """Largest surrogate key of each star table, in one aggregation (0 when empty)."""
-    parts = [star[t].select(F.lit(t).alias("t"), F.col(S.STAR_TABLES[t].fieldNames()[0]).alias("sk"))
-             for t in STAR_ORDER]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found = {r.t: r.sk for r in union.groupBy("t").agg(F.max("sk").alias("sk")).collect()}
-    return {t: int(found[t]) if found.get(t) is not None else 0 for t in STAR_ORDER}
+    return {t: top for t, (top, _rows) in table_sizes(star).items()}
 
 
 def _warehouse(store: HistoryStore) -> dict[str, DataFrame]:
@@ -211,7 +213,8 @@ def star_incremental_load(warehouse_store: HistoryStore, star_store: TableStore,
     spark = star_store.spark
     wh = _warehouse(warehouse_store)
     star = read_star(star_store)
-    maxima = key_maxima(star)
+    sizes = table_sizes(star)
+    maxima = {t: top for t, (top, _rows) in sizes.items()}
 
     def append(t: str, rows: DataFrame) -> int:
         n = rows.count()
@@ -226,9 +229,8 @@ def star_incremental_load(warehouse_store: HistoryStore, star_store: TableStore,
     appended |= zip(dim_new, together([partial(append, t, rows) for t, rows in dim_new.items()]))
     dims_now = {t: star_store.read(t, S.STAR_TABLES[t]) for t in DIMENSIONS}
     appended["fact_pricing"] = append("fact_pricing", fact_appends(star, wh, dims_now, maxima["fact_pricing"]))
-    counts = {r["table_name"]: r["row_count"] for r in star_counts(spark, star_store).collect()}
     return small_frame(
-        spark, [(t, int(appended[t]), int(counts[t])) for t in STAR_ORDER],
+        spark, [(t, appended[t], sizes[t][1] + appended[t]) for t in STAR_ORDER],
         "table_name string, appended_rows bigint, row_count bigint")
 
 

@@ -452,11 +452,8 @@ def pricing_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Detail rows of every request, written partitioned by request and read back."""
     b = _b(spark, sf_dir)
     out = TableStore(spark, new_work_dir(spark, "detail"))
-    detail = reports.pricing_detail(b.view(), _requests(b))
-    out.write(detail, "pricing_detail", partition_by=["request_id"])
-    back = out.read("pricing_detail")
-    return back.select(F.col("request_id").cast("long").alias("request_id"),
-                       *[c for c in detail.columns if c != "request_id"])
+    rows = reports.write_detail(b.view(), _requests(b), out)
+    return rows.select(F.col("request_id").cast("long"), *S.PRICING_VIEW.fieldNames())
 
 
 def category_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

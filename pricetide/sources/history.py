@@ -51,7 +51,8 @@ class HistoryStore:
     def _state(self) -> tuple[int, int, dict[str, TableParts]]:
         if self._loaded is None:
             log = self._log.read(LOADS, StructType.fromDDL(_LOADS_SCHEMA))
-            rows = log.join(log.agg(F.max("load_no").alias("load_no")), "load_no").collect()
+            newest = log.agg(F.max("load_no").alias("load_no"))
+            rows = log.join(newest, "load_no").collect() if self._log.exists(LOADS) else []
             self._loaded = (rows[0].load_no if rows else 0, rows[0].last_run if rows else 0,
                             {r.table_name: TableParts(tuple(r.parts), *r[4:]) for r in rows})
         return self._loaded

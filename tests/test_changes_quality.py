@@ -14,6 +14,7 @@ from pricetide import schemas as S
 from pricetide.build import T2, build_for
 from pricetide.operators.scd2 import is_open
 from pricetide.plans import quality, warehouse
+from pricetide.plans.star import read_star
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +139,35 @@ def test_planted_history_problems(spark, sf001):
             ("categories", "bad_update_id")} <= probs
 
 
+def test_planted_intervals_and_references(spark, sf001):
+    hist = warehouse.read_history(build_for(spark, sf001).h2())
+    first = hist["products"].orderBy("products_sk").limit(1)
+    lost = first.withColumns({"product_id": F.lit("planted"), "products_sk": F.lit(-1).cast("long"),
+                              "category_sk": F.lit(-2).cast("long"), "end_date": F.col("start_date"),
+                              "update_id": F.lit(2)})
+    found = quality.history_integrity(dict(hist, products=hist["products"].unionByName(lost)))
+    assert {tuple(r) for r in found.collect()} == {("products", "planted", "bad_interval"),
+                                                   ("products", "planted", "dangling")}
+
+
+def test_planted_star_violations(spark, sf001):
+    star = read_star(build_for(spark, sf001).x1())
+    country = star["dim_location"].orderBy("location_sk").limit(1)
+    fact = star["fact_pricing"].orderBy("pricing_sk").limit(1)
+    broken = dict(
+        star,
+        dim_location=star["dim_location"].unionByName(country),
+        dim_category=star["dim_category"].unionByName(
+            star["dim_category"].limit(1).withColumns({"category_sk": F.lit(-1).cast("long"),
+                                                       "category_id": F.lit(-1).cast("int"),
+                                                       "category_name": F.lit(None).cast("string")})),
+        fact_pricing=star["fact_pricing"].unionByName(fact.withColumns(
+            {"pricing_sk": F.lit(-1).cast("long"), "date_sk": F.lit(-1).cast(fact.schema["date_sk"].dataType)})))
+    found = {tuple(r) for r in quality.star_constraint_violations(broken).collect()}
+    assert found == {("dim_location", "primary_key", "location_sk", 2), ("dim_location", "unique", "location_id", 2),
+                     ("dim_category", "not_null", "category_name", 1), ("fact_pricing", "foreign_key", "date_sk", 1)}
+
+
 def test_constraint_violations_counts(spark, sf001, ctx):
     _b, s1, _log = ctx
     got = {(r.table_name, r.check_kind, r.column_name): r.violations
