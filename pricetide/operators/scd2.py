@@ -17,6 +17,7 @@ keys above the table's current maximum.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from pricetide import schemas as S
 from pricetide.operators.keys import assign_keys
-from pricetide.session import ensure_checkpoint_dir
+from pricetide.session import ensure_checkpoint_dir, together
 
 AUDIT_COLUMNS = ("start_date", "end_date", "source_id", "insert_id", "update_id")
 
@@ -119,11 +120,12 @@ def merge(entity: Entity, open_versions: DataFrame, snapshot: DataFrame, load_ts
     changes = (j.select(sk, F.col("_k").alias(key), F.coalesce(close, F.lit(False)).alias("_close"),
                         F.coalesce(insert, F.lit(False)).alias("_insert"))
                .filter("_close OR _insert").checkpoint(eager=True))
-    closed, inserted = changes.agg(F.count_if("_close"), F.count_if("_insert")).first()
+    (closed, inserted), keyed = together([
+        changes.agg(F.count_if("_close"), F.count_if("_insert")).first,
+        partial(assign_keys, changes.filter("_insert").select(key), sk, [key], base=key_base)])
 
     rows = with_closed(open_versions, sk, changes.filter("_close"), load_ts, run_id)
     if inserted:
-        keyed = assign_keys(changes.filter("_insert").select(key), sk, [key], base=key_base)
         fresh = stamp(snapshot.join(keyed, key), load_ts, run_id, entity.source_id)
         rows = S.conform(rows, entity.schema).unionByName(S.conform(fresh, entity.schema))
     return rows, closed, inserted

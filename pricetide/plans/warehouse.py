@@ -164,11 +164,12 @@ def merge_rates(open_rates: DataFrame, open_products: DataFrame, product_version
                        (stored & F.when(is_wanted, ~same).otherwise(F.col("owner_wanted").isNull())).alias("_close"),
                        (is_wanted & (~stored | ~same)).alias("_insert"))
                .filter("_close OR _insert").checkpoint(eager=True))
-    closed, inserted = changes.agg(F.count_if("_close"), F.count_if("_insert")).first()
+    fresh = changes.filter("_insert").select("product_sk", "fetched_at", "rate_to_base")
+    (closed, inserted), keyed = together([
+        changes.agg(F.count_if("_close"), F.count_if("_insert")).first,
+        partial(assign_keys, fresh, sk, ["product_sk", "fetched_at"], base=key_base)])
     rows = S.conform(with_closed(open_rates, sk, changes.filter("_close"), load_ts, run_id), S.WH_RATES)
     if inserted:
-        fresh = changes.filter("_insert").select("product_sk", "fetched_at", "rate_to_base")
-        keyed = assign_keys(fresh, sk, ["product_sk", "fetched_at"], base=key_base)
         rows = rows.unionByName(S.conform(stamp(keyed, load_ts, run_id, RATES.source_id), S.WH_RATES))
     return rows, closed, inserted
 
