@@ -40,7 +40,7 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """The training sequences: token ids of each piece of each document, and where they lie in which sequence."""
     return packing.packed_documents(docs, tokenizer_path())
 
 

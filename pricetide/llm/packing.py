@@ -138,10 +138,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW,
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Adds sequence_id and offset to written pieces of `tokenized_pieces`; the ids stay in their table.
+    """Adds sequence_id and offset to written pieces of `tokenized_pieces`.
 
     `pieces` needs part, size, rank and length; all its columns are kept. Within a sequence the offsets leave no
-    gap. No pieces, no rows.
+    gap, and its rows lie together in a partition, in order of their offset. No pieces, no rows.
     """
     spark = pieces.sparkSession
     per_part = pieces.groupBy("part", "size").agg((F.max("rank") + 1).alias("n"))
@@ -169,9 +169,10 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def packed_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """The packed sequences: each piece of each document with its `ids`, its sequence_id and its offset there.
+
+    The ids of a sequence's rows, joined in order of offset, are the sequence; `pack` says how the rows lie.
+    """
     with small_batches(documents.sparkSession):
         pieces = stored(tokenized_pieces(documents, tokenizer, window, end_id), "packing-pieces")
-    narrow = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                           "part", "size", "rank")
-    return pack(narrow, window).drop("part", "size", "rank")
+    return pack(pieces, window).drop("part", "size", "rank")

@@ -39,8 +39,10 @@ def shuffled_training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing.packed_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
+    """Where each piece of each document lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    packed = packing.packed_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

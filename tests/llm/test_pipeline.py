@@ -19,3 +19,4 @@ def test_stages(spark, odd):
     assert decontamination.phrase_matches(decontamination.build_index(clean), benchmark).isEmpty()
     assert private.filter("text like '%@mail%'").isEmpty()
     assert 800 < private.count() == clean.count() == packed.select("doc_id").distinct().count()
+    assert packed.filter("ids is null or length(ids) <> 4 * length").isEmpty()

@@ -41,7 +41,7 @@ def test_packing_places_every_token_once(spark, tokenizer, texts):
         own = want[r["doc_id"]]
         piece = own[r["start"]:r["start"] + r["length"]]
         assert len(piece) == r["length"] and len(own) == r["doc_tokens"]
-        assert zlib.crc32(np.array(piece, "<u4").tobytes()) == r["ids_crc32"]
+        assert np.array(piece, "<u4").tobytes() == r["ids"]
         left[r["doc_id"]] -= r["length"]
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     assert not any(left.values())
