@@ -1,9 +1,9 @@
 """Finding licence notices in texts with a positional index of their rarest words.
 
-The words of known notices are weighed by how few documents hold them. In each
-document the heaviest ones are looked up in the notices' word positions; where
-several agree on where a notice would begin, its words are compared one by one.
-A notice counts if enough of its weight is there and its key phrase is complete.
+The words of known notices are weighed by how few documents hold them. A notice's
+key phrase is looked up by its rarest word. Wherever the phrase is complete, the
+notice's words are compared one by one from each place where it could begin. It
+counts if enough of its weight is there.
 """
 
 from __future__ import annotations
@@ -45,7 +45,6 @@ NOTICES = (
            "mozilla public license"),
     Notice("reserved", "all rights reserved", "all rights reserved"),
 )
-HEAVIEST = 12
 LEAST_SHARE = 0.6
 
 
@@ -116,24 +115,13 @@ def scan(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES, phrases: d
             places = [(begin, label) for phrase, label in phrases.items()
                       for begin in find(known, end, by_word, phrase).tolist()]
             places.sort()
-            # The heaviest words of each document say where notices may begin.
-            pairs = np.unique(row_of[at] * len(words) + known[at])
-            row, word = pairs // len(words), pairs % len(words)
-            order = np.lexsort((-weight[word], row))
-            rank = np.arange(len(row)) - np.searchsorted(row, row)
-            heavy = np.zeros((n, len(words)), bool)
-            heavy[row[order][rank < HEAVIEST], word[order][rank < HEAVIEST]] = True
-            anchors = [p[heavy[row_of[p], w]] for w, p in enumerate(by_word)]
-
             score, labels = np.zeros(n), [set() for _ in range(n)]
             for notice in notices:
                 text = coded[notice.text]
-                begin = np.unique(np.concatenate([anchors[w] - i for i, w in enumerate(text)]))
-                keys = find(known, end, by_word, notice.key)
-                if len(keys):
-                    key = keys[np.minimum(np.searchsorted(keys, begin), len(keys) - 1)]
-                    holds = (key >= begin) & (key + len(coded[notice.key]) <= begin + len(text))
-                    begin, key = begin[holds], key[holds]
+                key = find(known, end, by_word, notice.key)
+                # The key phrase may stand anywhere inside the notice.
+                for before in range(len(text) - len(coded[notice.key]) + 1 if len(key) else 0):
+                    begin = key - before
                     share = _equal_at(known, begin, end[key], text) @ weight[text] / weight[text].sum()
                     ok = (share >= LEAST_SHARE) & (begin >= begins[row_of[key]])
                     for r, s in zip(row_of[key][ok].tolist(), share[ok].tolist()):

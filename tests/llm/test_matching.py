@@ -144,3 +144,11 @@ def test_licence_phrases_and_notices(spark):
         assert 0 <= rows[i]["score"] <= 1
     assert rows[len(texts) - 3]["notices"] == ["apache"] and rows[len(texts) - 1]["notices"] == ["mit"]
     assert licenses.scan(corpus(spark, [])).collect() == []
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    every = " / ".join(n.text for n in licenses.NOTICES)
+    three = " / ".join(n.text for n in licenses.NOTICES if n.label in ("apache", "bsd", "cc-by-nc"))
+    found = {r["doc_id"]: r["notices"] for r in licenses.scan(corpus(spark, [every, three, "none"] * 2)).collect()}
+    assert found[0] == found[3] == sorted({n.label for n in licenses.NOTICES})
+    assert found[1] == found[4] == ["apache", "bsd", "cc-by-nc"] and found[2] == []
