@@ -4,8 +4,9 @@ Everything is column expressions. Known formats are assignments to names like
 password, access keys with a fixed prefix, and long hexadecimal strings. Other
 long strings are judged by the Shannon entropy of a sliding window of their
 characters, kept up to date from running counts as the window moves, against
-what random text over the same alphabet reaches; strings on an allow-list
-(addresses, file paths, version and template names) are passed over.
+what random text over the same alphabet reaches. Strings on an allow-list
+(version and template names, placeholders) are passed over, and of paths only
+the segments that don't read like words are judged.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ CANDIDATE_HINT = "[A-Za-z0-9+/_=-]{20}"
 #: Alphabets from small to large, and the share of the entropy of `WINDOW` random characters that is suspect.
 CLASSES = {"hex": ("^[0-9a-fA-F]+$", 16), "base36": ("^(?:[0-9a-z]+|[0-9A-Z]+)$", 36), "base64": ("^.+$", 64)}
 SUSPECT = 0.9
-ALLOWED = ("^[0-9+/_=-]*$", "^[A-Za-z+/_=-]*$", "^(?:[a-z]+[-_/])+[a-z0-9]*$", "^/?(?:[A-Za-z0-9_-]{1,15}/){2,}",
+ALLOWED = ("^[0-9+/_=-]*$", "^[A-Za-z+/_=-]*$", f"^(?:[a-z]+[-_/])+[a-z0-9]{{0,{WINDOW - 1}}}$",
            "(?i)example|placeholder|lorem|x{6}|0{8}|1234567")
+_WORD = "(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8})"
+#: A path segment of words and short numbers; a path begins with two of them.
+SEGMENT = f"_*{_WORD}(?:[_-]+{_WORD})*_*"
+PATH = f"^/?(?:{SEGMENT}/){{2}}"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -88,14 +93,21 @@ def most_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(value: Column) -> Column:
-    """Whether a long string reaches nearly the entropy of random text over its alphabet and isn't on the allow-list."""
-    limit = F.lit(None).cast("double")
-    for pattern, letters in reversed(CLASSES.values()):
-        limit = F.when(value.rlike(pattern), SUSPECT * random_entropy(letters)).otherwise(limit)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    return ~allowed & (most_entropy(value) >= limit)
+    """Whether a long string reaches nearly the entropy of random text over its alphabet and isn't on the allow-list.
+
+    A path is judged without its segments of words.
+    """
+    def judged(value: Column) -> Column:
+        limit = F.lit(None).cast("double")
+        for pattern, letters in reversed(CLASSES.values()):
+            limit = F.when(value.rlike(pattern), SUSPECT * random_entropy(letters)).otherwise(limit)
+        allowed = F.length(value) < WINDOW
+        for pattern in ALLOWED:
+            allowed = allowed | value.rlike(pattern)
+        return ~allowed & (most_entropy(value) >= limit)
+
+    rest = F.when(value.rlike(PATH), F.regexp_replace(value, f"(?<![^/]){SEGMENT}(?:/|$)", "")).otherwise(value)
+    return F.exists(F.array(rest), judged)
 
 
 def _spans(text: Column, hint: str, pattern: str, is_secret: Callable[[Column], Column], kind: str,
