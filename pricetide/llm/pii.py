@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?<gap>[ -])[0-9]{4}\k<gap>[0-9]{4}\k<gap>[0-9]{4})(?![0-9])"
-PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,2}(?![0-9])" \
-        r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9.-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])"
+#: Behind a space, these begin something else than the next group of a phone number.
+_ADDRESS_NEXT = r" [0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
+_DATE_NEXT = r" (?:(?:19|20)[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9])"
+_GROUP = rf"(?!{_ADDRESS_NEXT})[ .-]?[0-9]{{2,4}}"
+#: Complete numbers come first and end there; only other groupings go on for as long as groups follow.
+PHONE = r"(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)|\+[0-9]{1,3}[ .-]?[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])" \
+        r"|(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)|\+[0-9]{1,3}[ .-]?[0-9]{3})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3}" \
+        rf"(?={_DATE_NEXT})" \
+        rf"|(?:\+[0-9]{{1,3}}[ .-]?)?\([0-9]{{2,4}}\)[ .-]?[0-9]{{2,4}}(?:{_GROUP}){{1,2}}(?![0-9])" \
+        rf"|\+[0-9]{{1,3}}(?:{_GROUP}){{2,4}}(?![0-9])|(?<![0-9.-])[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9./])[0-9]{2}(?<cut>[./])[0-9]{2}\k<cut>[0-9]{4}(?![0-9])"
