@@ -29,6 +29,7 @@ TELLING_WORDS = 300
 OPENINGS = (4, 5, 6, 7)  # letters; an opening is written with a ~ behind it
 LEAST_LIFT = 7.0  # standard errors between a telling word's shares in toxic and in other examples
 DEFAULT_PRIOR = 0.1
+NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -146,9 +147,9 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 def _examples(documents: DataFrame, labels: DataFrame, usable: Column, most_positive: int,
               most_unlabelled: int) -> DataFrame:
-    """text, toxic, labelled and drawn (for the unlabelled sample): one row per family of near copies.
+    """text, toxic, labelled and drawn (for the unlabelled sample): one row for all copies of a text with one label.
 
-    Near copies are taken to be texts that share their smallest hash of five words.
+    Copies have the same words in the same order; case and what separates the words don't count.
     """
     known = labels.filter(usable & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("_label"))
     n_toxic = known.filter("_label = 1").count()
@@ -157,8 +158,6 @@ def _examples(documents: DataFrame, labels: DataFrame, usable: Column, most_posi
     def share(most: int, n: int) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, most / max(1, n)) * (1 << 30))
 
-    five = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 4)),
-                       lambda i: F.xxhash64(F.slice("words", i, 5)))
     picked = (documents.filter(usable).select("doc_id").join(known, "doc_id", "left")
               .select("doc_id", F.coalesce(F.col("_label") == 1, F.lit(False)).alias("toxic"),
                       F.col("_label").isNotNull().alias("labelled"),
@@ -166,10 +165,10 @@ def _examples(documents: DataFrame, labels: DataFrame, usable: Column, most_posi
               .filter(F.col("drawn") | (F.col("toxic") & F.col("kept"))).dropDuplicates(["doc_id"]).drop("kept"))
     # About most_positive + most_unlabelled ids at most, so no text has to move to meet them.
     return (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .withColumn("words", F.coalesce(F.split("text", r"\s+"), F.array(F.lit(""))))
-            .groupBy(F.array_min(five).alias("family"))
-            .agg(F.first("text").alias("text"), *(F.max(c).alias(c) for c in ("toxic", "labelled", "drawn")))
-            .drop("family"))
+            .groupBy(F.sha2(F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), NO_WORD, " "))
+                            .cast("binary"), 256).alias("words"), "toxic", "labelled")
+            .agg(F.first("text").alias("text"), F.max("drawn").alias("drawn"))
+            .select("text", "toxic", "labelled", "drawn"))
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
