@@ -30,7 +30,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no run of ten consecutive words of a benchmark item."""
     found = decontamination.phrase_matches(decontamination.build_index(docs),
-                                           spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+                                           spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=False)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

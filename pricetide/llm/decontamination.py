@@ -62,7 +62,7 @@ def build_index(documents: DataFrame) -> DataFrame:
             "phrase-index")
 
 
-def _passes(benchmark: DataFrame, run: int, most: int) -> Iterator[tuple[list, list[str], np.ndarray]]:
+def _passes(benchmark: DataFrame, run: int, most: int, short_items: bool) -> Iterator[tuple[list, list[str], np.ndarray]]:
     """Parts of the benchmark of about `most` words: item ids, distinct words, and a row per run of `run` words.
 
     A row holds the item's place in the ids and the run's words, padded with -1.
@@ -74,6 +74,8 @@ def _passes(benchmark: DataFrame, run: int, most: int) -> Iterator[tuple[list, l
         rows = []
         for item, (a, b) in enumerate(zip(begins, begins[1:])):
             own = codes[a:b]
+            if len(own) < run and not short_items:
+                continue
             if 0 < len(own) < run:
                 own = np.concatenate([own, np.full(run - len(own), -1)])
             if len(own):
@@ -165,10 +167,10 @@ def _searcher(sent: Broadcast, slop: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def phrase_matches(index: DataFrame, benchmark: DataFrame, run: int = RUN, slop: int = 0,
-                   words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
+                   words_per_pass: int = WORDS_PER_PASS, short_items: bool = True) -> DataFrame:
     """Where runs of `run` consecutive words of benchmark items occur in the indexed documents.
 
-    An item of fewer words is one run; one without words has none. Returns segment, begin (both name the
+    An item of fewer words is one run, or none without `short_items`; one without words has none. Returns segment, begin (both name the
     document's row in the index), doc_id, item_id, start, n_words and exact: one row per unbroken stretch of
     matched words, start counted from the document's first word. With `slop`, a run also matches where each of
     its words lies within that many words of its place beside the rarest one; `exact` tells such rows apart.
@@ -177,7 +179,7 @@ def phrase_matches(index: DataFrame, benchmark: DataFrame, run: int = RUN, slop:
     doc, item = (d.schema[c].dataType.simpleString() for d, c in ((index, "doc_id"), (benchmark, "item_id")))
     schema = (f"segment long, begin long, doc_id {doc}, item_id {item}, start long, n_words long, exact boolean")
     found = None
-    for ids, vocabulary, runs in _passes(benchmark, run, words_per_pass):
+    for ids, vocabulary, runs in _passes(benchmark, run, words_per_pass, short_items):
         sent = spark.sparkContext.broadcast((pa.array(ids, _arrow_type(benchmark, "item_id")), vocabulary, runs))
         wanted = spark.createDataFrame([(w,) for w in vocabulary], "word string")
 

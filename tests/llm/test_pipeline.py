@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from corpora import corpus
 from pricetide.llm import decontamination, simhash
 from pricetide.llm.common import stored
 
 
+def test_short_benchmark_items_remove_no_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(0, "yes"), (1, "the answer"), (2, passage)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = corpus(spark, ["yes yes yes yes yes yes yes yes yes yes yes", "so the answer is yes", f"see {passage}", "no"])
+    left = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in left.select("doc_id").collect()) == [0, 1, 3]
+
+
 def test_stages(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, kept = docs.columns, [docs]
