@@ -34,8 +34,9 @@ ANY = f"{MAIL}|{ADDRESS}|{DATE}|{SOCIAL}|{CARD}|{PHONE}"
 #: Occurs in every match of ANY, and is quick to look for.
 HINT = "@|[0-9][-0-9 ().+/]{6}"
 
-#: Dates on these days and the 65,535 after them are permuted; others aren't anyone's date of birth.
-FIRST_DAY = "1900-01-01"
+#: First days of the spans within which dates are permuted, and two factors of each one's number of days. They hold
+#: all dates of four-digit years; those that may be someone's date of birth stay among themselves.
+SPANS = (("2079-06-07", 1864, 1552), ("1900-01-01", 256, 256), ("0001-01-01", 745, 931))
 
 
 def feistel(left: Column, right: Column, most_left: Column, most_right: Column, tweak: Column, key: str) -> Column:
@@ -97,9 +98,14 @@ def pseudonym(value: Column, key: str) -> Column:
                                                 F.floor(s["right"] / 256), s["right"] % 256))[0]
     forms = ["yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"]
     form = F.coalesce(*(F.when(F.to_date(F.try_to_timestamp(value, F.lit(f))).isNotNull(), F.lit(f)) for f in forms))
-    day = F.datediff(F.to_date(F.try_to_timestamp(value, form)), F.lit(FIRST_DAY))
-    date = F.transform(F.array(feistel(F.floor(day / 256), day % 256, F.lit(256), F.lit(256), F.lit("date"), key)),
-                       lambda s: F.date_add(F.lit(FIRST_DAY), (s["left"] * 256 + s["right"]).cast("int")))[0]
+    given = F.to_date(F.try_to_timestamp(value, form))
+    first, most_left, most_right = (F.coalesce(*(
+        F.when(given >= F.lit(span[0]).cast("date"), F.lit(span[k])) for span in SPANS)) for k in range(3))
+    first = first.cast("date")
+    day = F.datediff(given, first)
+    date = F.transform(F.array(feistel(F.floor(day / most_right), day % most_right, most_left, most_right,
+                                       F.lit("date"), key)),
+                       lambda s: F.date_add(first, (s["left"] * most_right + s["right"]).cast("int")))[0]
     written = F.coalesce(*(F.when(form == f, F.date_format(date, f)) for f in forms))
     payload = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key)
     card = F.transform(F.array(payload), lambda p: F.concat(
@@ -115,7 +121,7 @@ def pseudonym(value: Column, key: str) -> Column:
 
     return (F.when(value.contains("@"), mail)
             .when(is_a(ADDRESS), F.when(F.forall(octets, lambda o: o <= 255), address).otherwise(value))
-            .when(is_a(DATE), F.when(day.between(0, 65535), written).otherwise(value))
+            .when(is_a(DATE), F.coalesce(written, value))
             .when(is_a(SOCIAL), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"),
                                        _refilled(value, permuted_digits(digits, "social", key))).otherwise(value))
             .when(is_a(CARD), F.when(_luhn_sum(digits, 2) % 10 == 0, _refilled(value, card)).otherwise(value))
