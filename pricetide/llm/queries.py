@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import (decontamination, licenses, packing, pii, secrets, simhash, topk, toxicity, training_order,
-                           url_filter)
+from pricetide.llm import (decontamination, importance, licenses, merkle, packing, pii, quality, secrets, simhash, topk,
+                           toxicity, training_order, url_filter)
 from pricetide.session import new_work_dir
 
 #: Shared by everyone who must be able to link pseudonyms; a deployment sets its own.
@@ -113,3 +113,25 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     return pii.pseudonymize(_table(spark, sf_dir, "documents"), PSEUDONYM_KEY)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, by a classifier that never saw the held-out fifth."""
+    documents = _table(spark, sf_dir, "documents")
+    model = quality.fit(documents, _table(spark, sf_dir, "labels"), ~held_out())
+    scored = documents.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of them that is drawn by it."""
+    return importance.resampled(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), seed=2024)
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's proof in the manifest of all, and whether it still holds after a copy that lost the line feeds
+    of about half the texts."""
+    documents = _table(spark, sf_dir, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle.checked(documents, ["doc_id", "source", "lang", "n_chars", "text"], "source", {"text": copied})

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.common import coded_words, slices, small_batches, stored
+from pricetide.llm.pu_learning import estimated_prior, nonnegative_pu_fit
 
 MOST_POSITIVE = 20_000
 MOST_UNLABELLED = 20_000
@@ -88,34 +89,6 @@ def present(texts: pa.Array, words: tuple[str, ...]) -> tuple[np.ndarray, np.nda
     return pairs // len(words), pairs % len(words)
 
 
-def nonnegative_pu_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 2000, rate: float = 0.05,
-                       decay: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize the non-negative positive-unlabelled logistic risk (Adam, whole batches).
-
-    Both matrices have a row per text. `unlabelled` is drawn from all texts, of which a share `prior` is positive.
-    """
-    (p, np_), (u, nu) = (np.unique(rows, axis=0, return_counts=True) for rows in (positive, unlabelled))
-    np_, nu = np_ / max(1, np_.sum()), nu / max(1, nu.sum())
-    w, first, second = np.zeros(p.shape[1] + 1), 0.0, 0.0
-    w[-1] = np.log(prior / (1 - prior))
-
-    def chance(rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(rows @ w[:-1] + w[-1], -50, 50)))
-
-    def pull(rows: np.ndarray, error: np.ndarray) -> np.ndarray:
-        return np.append(rows.T @ error, error.sum())
-
-    for step in range(1, steps + 1):
-        sp, su = chance(p), chance(u)
-        clean_risk = prior * np_ @ np.log1p(-np.minimum(sp, 1 - 1e-12)) - nu @ np.log1p(-np.minimum(su, 1 - 1e-12))
-        clean_pull = pull(u, nu * su) - prior * pull(p, np_ * sp)
-        gradient = prior * pull(p, np_ * (sp - 1)) + clean_pull if clean_risk >= 0 else -clean_pull
-        gradient[:-1] += decay * w[:-1]
-        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
-        w = w - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return w[:-1], float(w[-1])
-
-
 def _word_counts(examples: DataFrame) -> DataFrame:
     """word or opening, and in how many toxic and other examples it occurs."""
 
@@ -173,21 +146,19 @@ def _examples(documents: DataFrame, labels: DataFrame, usable: Column, most_posi
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
         most_positive: int = MOST_POSITIVE, most_unlabelled: int = MOST_UNLABELLED,
-        telling_words: int = TELLING_WORDS) -> ToxicityModel:
+        telling_words: int = TELLING_WORDS, prior: float | None = None) -> ToxicityModel:
     """Learns from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
     `usable` is a condition on doc_id; documents that fail it are neither examples nor counted. At most about
-    `most_positive` and `most_unlabelled` texts are read, chosen by a hash of their id. The toxic share of the
-    labelled ones among them estimates that of all text. Without a toxic example every text gets a low score.
+    `most_positive` and `most_unlabelled` texts are read, chosen by a hash of their id. `prior` is the toxic share
+    of all text; left out, it is that of the labelled texts, or estimated where only toxic ones are labelled. Without a
+    toxic example every text gets a low score.
     """
     examples = stored(_examples(documents, labels, F.lit(True) if usable is None else usable,
                                 most_positive, most_unlabelled), "toxicity-examples")
     n = {(r["toxic"], r["labelled"], r["drawn"]): r["count"]
          for r in examples.groupBy("toxic", "labelled", "drawn").count().collect()}
     n1, n0 = (sum(v for k, v in n.items() if k[0] == toxic) for toxic in (True, False))
-    labelled = sum(v for k, v in n.items() if k[1] and k[2])
-    prior = sum(v for k, v in n.items() if k[0] and k[2]) / labelled if labelled else DEFAULT_PRIOR
-    prior = min(0.5, max(0.001, prior))
     if not n1 or not n0:
         return ToxicityModel((), np.zeros(0), float(np.log(DEFAULT_PRIOR / (1 - DEFAULT_PRIOR))))
     with small_batches(documents.sparkSession):
@@ -213,5 +184,10 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     x = np.zeros((len(rows), len(words)), np.float32)
     for i, found in enumerate(rows["found"].to_pylist()):
         x[i, found] = 1
-    weights, bias = nonnegative_pu_fit(x[rows["toxic"].to_numpy()], x[rows["drawn"].to_numpy()], prior)
+    positive, unlabelled = x[rows["toxic"].to_numpy()], x[rows["drawn"].to_numpy()]
+    if prior is None:
+        labelled = {toxic: sum(v for k, v in n.items() if k == (toxic, True, True)) for toxic in (True, False)}
+        prior = (labelled[True] / sum(labelled.values()) if labelled[False]
+                 else estimated_prior(positive, unlabelled))
+    weights, bias = nonnegative_pu_fit(positive, unlabelled, min(0.5, max(0.001, prior)))
     return ToxicityModel(words, weights, bias)
