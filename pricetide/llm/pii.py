@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: One in nine numbers is no valid social security number, so that many in a row are never met.
+LONGEST_WALK = 40
 
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?<gap>[ -])[0-9]{4}\k<gap>[0-9]{4}\k<gap>[0-9]{4})(?![0-9])"
 #: Behind a space, these begin something else than the next group of a phone number.
@@ -29,7 +31,10 @@ PHONE = r"(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)|\+[0-9]{1,3}[ .-]?[0-9]{2,4})
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9./])[0-9]{2}(?<cut>[./])[0-9]{2}\k<cut>[0-9]{4}(?![0-9])"
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+#: The number that begins an international phone number: one or two digits for these, three for all others.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+VALID_SOCIAL = "^(?!000|666|9)...-?(?!00)..-?(?!0000)"
 ANY = f"{MAIL}|{ADDRESS}|{DATE}|{SOCIAL}|{CARD}|{PHONE}"
 #: Occurs in every match of ANY, and is quick to look for.
 HINT = "@|[0-9][-0-9 ().+/]{6}"
@@ -110,7 +115,10 @@ def pseudonym(value: Column, key: str) -> Column:
     payload = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key)
     card = F.transform(F.array(payload), lambda p: F.concat(
         p, ((10 - _luhn_sum(p, 1) % 10) % 10).cast("string")))[0]
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
+    # Walking on along the permutation ends at a valid number, as the first one was valid.
+    social = F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), digits, lambda s, i: F.when(
+        (i == 1) | ~s.rlike(VALID_SOCIAL), permuted_digits(s, "social", key)).otherwise(s))
+    country = F.regexp_extract(value, COUNTRY, 0)
     local = F.substr(value, F.length(country) + 1)
     phone = F.concat(country, _refilled(local, permuted_digits(F.regexp_replace(local, "[^0-9]", ""), "phone", key)))
     mail = F.concat(F.lit("p"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(value)), 256),
@@ -122,8 +130,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), mail)
             .when(is_a(ADDRESS), F.when(F.forall(octets, lambda o: o <= 255), address).otherwise(value))
             .when(is_a(DATE), F.coalesce(written, value))
-            .when(is_a(SOCIAL), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"),
-                                       _refilled(value, permuted_digits(digits, "social", key))).otherwise(value))
+            .when(is_a(SOCIAL), F.when(value.rlike(VALID_SOCIAL), _refilled(value, social)).otherwise(value))
             .when(is_a(CARD), F.when(_luhn_sum(digits, 2) % 10 == 0, _refilled(value, card)).otherwise(value))
             .when(F.length(digits).between(7, 15), phone).otherwise(value))
 
@@ -138,5 +145,8 @@ def pseudonymized(text: Column, key: str) -> Column:
 
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """All columns of `documents`, with personal data in `text` replaced. Whoever has `key` can find a value's
-    pseudonym again, so keep it as secret as the texts."""
+    pseudonym again, so keep it as secret as the texts; it also stands in query plans and event logs. An empty key is an
+    error."""
+    if not key:
+        raise ValueError("pseudonyms need a key")
     return documents.withColumn("text", pseudonymized(F.col("text"), key))

@@ -38,11 +38,12 @@ def nonnegative_pu_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: floa
     return late[:-1], float(late[-1])
 
 
-def _separating_scores(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 300,
+def _separating_scores(positive: np.ndarray, unlabelled: np.ndarray, half: int, steps: int = 300,
                        rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of the odd rows of both matrices, by a logistic fit that tells the even rows of one from the other."""
-    x = np.concatenate([positive[::2], unlabelled[::2]]).astype(float)
-    y = np.repeat([1.0, 0.0], [len(positive[::2]), len(unlabelled[::2])])
+    """Scores of every other row of both matrices, by a logistic fit that tells the rest of one from the other's."""
+    fitted = positive[half::2], unlabelled[half::2]
+    x = np.concatenate(fitted).astype(float)
+    y = np.repeat([1.0, 0.0], [len(rows) for rows in fitted])
     share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, len(y) - y.sum()))
     w, bias, first, second = np.zeros(x.shape[1]), 0.0, 0.0, 0.0
     for step in range(1, steps + 1):
@@ -51,7 +52,7 @@ def _separating_scores(positive: np.ndarray, unlabelled: np.ndarray, steps: int
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         move = rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return positive[1::2] @ w, unlabelled[1::2] @ w
+    return positive[1 - half::2] @ w, unlabelled[1 - half::2] @ w
 
 
 def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
@@ -59,13 +60,17 @@ def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float =
 
     Above any score, the unlabelled rows hold at least as many members as the positives say. Where few others score
     as high, the ratio of the two shares is the class's own; `doubt` is the allowed chance that the error bound,
-    which keeps thresholds with few rows from deciding, fails. Fewer than four rows of a kind give 0.5.
+    which keeps thresholds with few rows from deciding, fails. Each half of the rows is scored by a fit to the other;
+    the mean of the two estimates counts. Fewer than four rows of a kind give 0.5.
     """
     if min(len(positive), len(unlabelled)) < 4:
         return 0.5
-    p, u = map(np.sort, _separating_scores(positive, unlabelled))
-    above_p = 1 - np.searchsorted(p, p) / len(p)
-    above_u = 1 - np.searchsorted(u, p) / len(u)
-    error = sum(np.sqrt(np.log(4 / doubt) / (2 * n)) for n in (len(p), len(u)))
-    best = np.argmin((above_u + error) / above_p)
-    return float(min(1.0, above_u[best] / above_p[best]))
+    shares = []
+    for half in (0, 1):
+        p, u = map(np.sort, _separating_scores(positive, unlabelled, half))
+        above_p = 1 - np.searchsorted(p, p) / len(p)
+        above_u = 1 - np.searchsorted(u, p) / len(u)
+        error = sum(np.sqrt(np.log(4 / doubt) / (2 * n)) for n in (len(p), len(u)))
+        best = np.argmin((above_u + error) / above_p)
+        shares.append(min(1.0, above_u[best] / above_p[best]))
+    return float(np.mean(shares))

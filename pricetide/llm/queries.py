@@ -6,6 +6,7 @@ Each applies one operator with production settings to its whole table.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pricetide.llm import (decontamination, importance, licenses, merkle, packin
                            toxicity, training_order, url_filter)
 from pricetide.session import new_work_dir
 
-#: Shared by everyone who must be able to link pseudonyms; a deployment sets its own.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "demonstration key")
+#: Shared by everyone who must be able to link pseudonyms. Without one, those of each process stand alone.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or token_hex(32)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

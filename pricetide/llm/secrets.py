@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 KNOWN = {
     "assign": ("(?i:(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?)([A-Za-z0-9+/_.=-]+)",
                "^(?i:(?:password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?)", 6),
-    "access": ("AKIA[A-Z0-9]+", "^", 20),
-    "hex": ("[0-9a-f]+", "^", 24),
+    "access": ("AKIA[A-Z0-9]{16,}", "^", 20),
+    "hex": ("[0-9a-f]{24,}", "^", 24),
 }
 #: What each pattern needs to match at all; looked for first.
 HINTS = {"assign": "(?i)(?:passw(?:or)?d|secret|token|api_?key)[\"']?\\x20*[:=]", "access": "AKIA[A-Z0-9]{16}",
@@ -35,11 +35,12 @@ CANDIDATE_HINT = "[A-Za-z0-9+/_=-]{20}"
 #: Alphabets from small to large, and the share of the entropy of `WINDOW` random characters that is suspect.
 CLASSES = {"hex": ("^[0-9a-fA-F]+$", 16), "base36": ("^(?:[0-9a-z]+|[0-9A-Z]+)$", 36), "base64": ("^.+$", 64)}
 SUSPECT = 0.9
-ALLOWED = ("^[0-9+/_=-]*$", "^[A-Za-z+/_=-]*$", f"^(?:[a-z]+[-_/])+[a-z0-9]{{0,{WINDOW - 1}}}$",
+ALLOWED = ("^[0-9+/_=-]*$", "^[A-Za-z+/_=-]*$", f"^(?:[a-z]++[-_/])++[a-z0-9]{{0,{WINDOW - 1}}}$",
            "(?i)example|placeholder|lorem|x{6}|0{8}|1234567")
-_WORD = "(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8})"
+# Repeated groups are possessive: others take a stack frame per repetition, which long strings exhaust.
+_WORD = "(?:[A-Z]?[a-z]++(?:[A-Z][a-z]++)*+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8})"
 #: A path segment of words and short numbers; a path begins with two of them.
-SEGMENT = f"_*{_WORD}(?:[_-]+{_WORD})*_*"
+SEGMENT = f"_*+{_WORD}(?:[_-]++{_WORD})*+_*+"
 PATH = f"^/?(?:{SEGMENT}/){{2}}"
 
 
@@ -65,31 +66,40 @@ def random_entropy(letters: int, window: int = WINDOW) -> float:
 
 
 def most_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits, of any `window` consecutive characters of a string.
+    """The largest Shannon entropy, in bits, of any `window` consecutive characters of a string of ASCII characters.
 
-    `held` counts the characters in the window; a step changes two of its counts and, with them, the sum of
-    n log2 n from which the entropy follows.
+    `held` counts the characters in the window, one letter of it per character: @ for none, A for one and so on. A
+    step changes two of these counts and, with them, the sum of n log2 n from which the entropy follows.
     """
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
-    distinct = F.array_distinct(F.split(value, ""))
-
-    def step(s: Column, i: Column) -> Column:
-        enters = F.array_position(distinct, F.substr(value, i, F.lit(1))).cast("int")
-        leaves = F.when(i > window, F.array_position(distinct, F.substr(value, i - window, F.lit(1))).cast("int")
-                        ).otherwise(F.lit(0))
-        n, m = F.element_at(s["held"], enters), F.element_at(s["held"], F.greatest(leaves, F.lit(1)))
-        change = F.when(enters == leaves, 0.0).otherwise(
-            weight(n + 1) - weight(n) + F.when(leaves > 0, weight(m - 1) - weight(m)).otherwise(0.0))
-        held = F.transform(s["held"], lambda c, k: c + (k + 1 == enters).cast("int") - (k + 1 == leaves).cast("int"))
-        total = s["sum"] + change
-        return F.struct(held.alias("held"), total.alias("sum"), F.when(
-            i >= window, F.greatest(s["most"], math.log2(window) - total / window)).otherwise(s["most"]).alias("most"))
-
-    start = F.struct(F.transform(distinct, lambda _: F.lit(0)).alias("held"), F.lit(0.0).alias("sum"),
-                     F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["most"])
+    def count(held: Column, code: Column) -> Column:
+        return F.ascii(F.substr(held, code, F.lit(1))) - 64
+
+    def counted(held: Column, code: Column, n: Column) -> Column:
+        return F.overlay(held, F.char(n + 64), code, F.lit(1))
+
+    def most(codes: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            enters, leaves = F.get(codes, i), F.get(codes, i - window)
+            n = count(s["held"], enters)
+            more, total = counted(s["held"], enters, n + 1), s["sum"] + weight(n + 1) - weight(n)
+            m = count(more, leaves)
+            full = i >= window
+            return F.struct(F.when(full, counted(more, leaves, m - 1)).otherwise(more).alias("held"),
+                            F.when(full, total + weight(m - 1) - weight(m)).otherwise(total).alias("sum"))
+
+        return F.aggregate(
+            F.sequence(F.lit(0), F.size(codes) - 1),
+            F.struct(F.repeat(F.lit("@"), 127).alias("held"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most")),
+            lambda s, i: F.transform(F.array(step(s, i)), lambda now: F.struct(
+                now["held"], now["sum"], F.when(i >= window - 1, F.greatest(
+                    s["most"], math.log2(window) - now["sum"] / window)).otherwise(s["most"]).alias("most")))[0],
+            lambda s: s["most"])
+
+    # The characters' codes are a variable of `most`, so they are listed once and not at every step.
+    return F.transform(F.array(F.transform(F.split(value, ""), lambda c: F.ascii(c))), most)[0]
 
 
 def looks_random(value: Column) -> Column:

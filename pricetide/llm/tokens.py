@@ -40,12 +40,12 @@ class TokenIds(dict):
         letters = piece.rstrip(string.punctuation)
         if letters.isalpha() and (letters.isascii() or _LATIN.issuperset(letters)):
             lower = letters.lower()
-            if len(letters) < len(piece):
+            if len(lower) != len(letters):  # a mark of its own appears, which may join what follows
+                ids = self._encoded(piece)
+            elif len(letters) < len(piece):
                 ids = self[letters] + self[piece[len(letters):]]
-            elif lower != piece and len(lower) == len(piece):
-                ids = self[lower]
             elif lower != piece:
-                ids = self._encoded(piece)
+                ids = self[lower]
             else:
                 spelt = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SPELT)
                 ids = _packed([t.id for t in self.model.tokenize(spelt)])

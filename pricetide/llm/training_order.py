@@ -54,7 +54,7 @@ def sequences(documents: DataFrame, tokenizer: str, length: int = LENGTH, end_id
 
     Each document is its text's ids and `end_id`; null and empty texts are that one id. Documents follow each other
     in the order they are read, and only the last sequence of a task is filled up, with `end_id`. `ids` are
-    little-endian unsigned 16-bit integers. first_doc_id is the document that the sequence begins in, n_docs how many
+    little-endian unsigned 16-bit integers; a tokenizer with more ids is an error. first_doc_id is the document that the sequence begins in, n_docs how many
     it touches.
     """
     docs = documents.select("doc_id", "text")
@@ -62,6 +62,8 @@ def sequences(documents: DataFrame, tokenizer: str, length: int = LENGTH, end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, number = TokenIds(tokenizer), TaskContext.get().partitionId(), 0
+        if ids_of.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError(f"{tokenizer} has ids that don't fit 16 bits")
         end = np.array([end_id], "<u4").tobytes()
         rest, owners, doc_type = np.zeros(0, "<u2"), [], None
 

@@ -32,6 +32,13 @@ def test_cached_ids_equal_the_tokenizers(tokenizer, texts):
         assert np.frombuffer(cached.of(text), "<u4").tolist() == want[:-1], repr(text)[:80]
 
 
+def test_cached_ids_of_letters_before_punctuation(tokenizer):
+    texts = [f"a{chr(c)}{end}" for c in range(0x250) if chr(c).isalpha() for end in (".", "!?", "", "'s")]
+    cached = TokenIds(tokenizer)
+    for text, want in zip(texts, plain_ids(tokenizer, texts)):
+        assert np.frombuffer(cached.of(text), "<u4").tolist() == want[:-1], text
+
+
 def test_packing_places_every_token_once(spark, tokenizer, texts):
     want = dict(enumerate(plain_ids(tokenizer, texts)))
     rows = packing.packed_documents(corpus(spark, texts), tokenizer).collect()
