@@ -394,8 +394,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_daily_refreshes(spark: SparkSession, sf_dir: str) -> DataFrame:
     b = _b(spark, sf_dir)
     first = T1.date() + dt.timedelta(days=1)
-    rows = replay.replay(b.s1(), b.table("catalog_edits"), b.staged(), b.h1(), b.x1(), first, LAST_DAY,
-                         new_work_dir(spark, "replay"))
+    rows = replay.replay(b.s1(), b.table("catalog_edits"), b.staged(), T1, first, LAST_DAY, new_work_dir(spark, "replay"))
     return _rows(spark, rows, "run_date date, run_id int, changed_rows bigint, appended_facts bigint, "
                               "open_products bigint, fact_rows bigint")
 
