@@ -56,15 +56,16 @@ def merge_warehouse(history: HistoryStore, source: TableStore, staged: DataFrame
 
 
 def append_star(summary: list[tuple], warehouse_out: HistoryStore, star_store: TableStore,
-                in_step: bool) -> RefreshResult:
+                in_step: bool, after_run: int | None = None) -> RefreshResult:
     """Second step: append what the merged warehouse adds to the star.
 
     `in_step` says that the star has every dimension row of the warehouse
-    before this merge, so tables that gained no versions are not searched.
+    before this merge, so tables that gained no versions are not searched;
+    `after_run` that it has all facts up to that run.
     """
     moved = {t: int(c) + int(i) for t, _tot, _o, c, i, _r in summary}
     quiet = frozenset(d for d, t in _DIM_SOURCE.items() if in_step and moved[t] == 0)
-    star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store, quiet).collect()]
+    star_summary = [tuple(r) for r in star_incremental_load(warehouse_out, star_store, quiet, after_run).collect()]
     return RefreshResult(run_id=int(summary[0][5]), warehouse=summary, star=star_summary)
 
 

@@ -95,13 +95,16 @@ def dimension_rows(warehouse: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 # ---- fact rows ------------------------------------------------------------------
 
-def fact_candidates(warehouse: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+def fact_candidates(warehouse: dict[str, DataFrame], dims: dict[str, DataFrame],
+                    after_run: int | None = None) -> DataFrame:
     """One row per open rate x open location of its open product with an open category.
 
-    Identifying columns product_id, location_id, fetched_at and full_date
-    ride along; the stored fact drops them.
+    With `after_run`, only those whose rate or location version a later run
+    inserted.  Identifying columns product_id, location_id, fetched_at and
+    full_date ride along; the stored fact drops them.
     """
     rates = current(warehouse["exchange_rates"]).select(
+        "insert_id",
         "exchange_rates_sk", F.col("product_sk").alias("products_sk"), "fetched_at",
         "rate_to_base", F.to_date("start_date").alias("full_date"))
     products = current(warehouse["products"]).select(
@@ -109,18 +112,28 @@ def fact_candidates(warehouse: dict[str, DataFrame], dims: dict[str, DataFrame])
         "actual_price", "discounted_price", "discount_percentage", "currency")
     cats = current(warehouse["categories"]).select("categories_sk", "category_id")
     locs = current(warehouse["locations"]).select(
-        F.col("product_sk").alias("products_sk"), "location_id")
+        F.col("product_sk").alias("products_sk"), "location_id", F.col("insert_id").alias("location_insert_id"))
     d_date = dims["dim_date"].select("date_sk", "full_date")
     d_cat = dims["dim_category"].select("category_sk", "category_id")
     d_prod = dims["dim_product"].select("product_sk", "product_id")
     d_loc = dims["dim_location"].select("location_sk", "location_id")
-    priced = (rates.join(products, "products_sk")
-              .join(cats, "categories_sk")
-              .join(d_date, "full_date")
-              .join(d_prod, "product_id")
-              .join(d_cat, "category_id"))
-    return (priced.join(locs, "products_sk")
-            .join(d_loc, "location_id")
+
+    def priced(some: DataFrame) -> DataFrame:
+        return (some.join(products, "products_sk")
+                .join(cats, "categories_sk")
+                .join(d_date, "full_date")
+                .join(d_prod, "product_id")
+                .join(d_cat, "category_id"))
+
+    if after_run is None:
+        pairs = priced(rates).join(locs, "products_sk")
+    else:
+        new_locs = locs.filter(F.col("location_insert_id") > after_run)
+        known = rates.filter(F.col("insert_id") <= after_run).join(new_locs.select("products_sk").distinct(),
+                                                                    "products_sk", "left_semi")
+        pairs = (priced(rates.filter(F.col("insert_id") > after_run)).join(locs, "products_sk")
+                 .unionByName(priced(known).join(new_locs, "products_sk")))
+    return (pairs.join(d_loc, "location_id")
             .select("date_sk", "product_sk", "category_sk", "location_sk", "actual_price",
                     "discounted_price", "discount_percentage", "currency", "rate_to_base",
                     "product_id", "location_id", "fetched_at", "full_date", "exchange_rates_sk"))
@@ -200,14 +213,16 @@ def fact_appends(star: dict[str, DataFrame], warehouse: dict[str, DataFrame],
 
 
 def star_incremental_load(warehouse_store: HistoryStore, star_store: TableStore,
-                          unchanged: frozenset[str] = frozenset()) -> DataFrame:
+                          unchanged: frozenset[str] = frozenset(), after_run: int | None = None) -> DataFrame:
     """Job: append unseen dimension rows, then new facts; never change stored rows.
 
     New rows are computed and materialized (the key assignment checkpoints
     them) before they are appended to the tables they were computed from.
     A rerun on the same inputs appends nothing.  `unchanged` names
     dimensions whose warehouse table gained no versions since the last
-    append, so they cannot have unseen rows.  Returns
+    append, so they cannot have unseen rows.  `after_run` says that the star
+    holds all facts up to that run: then only versions of later runs can give
+    new ones, and stored facts are not read.  Returns
     (table_name, appended_rows, row_count).
     """
     spark = star_store.spark
@@ -228,7 +243,9 @@ def star_incremental_load(warehouse_store: HistoryStore, star_store: TableStore,
     appended = dict.fromkeys(DIMENSIONS, 0)
     appended |= zip(dim_new, together([partial(append, t, rows) for t, rows in dim_new.items()]))
     dims_now = {t: star_store.read(t, S.STAR_TABLES[t]) for t in DIMENSIONS}
-    appended["fact_pricing"] = append("fact_pricing", fact_appends(star, wh, dims_now, maxima["fact_pricing"]))
+    facts = (fact_appends(star, wh, dims_now, maxima["fact_pricing"]) if after_run is None
+             else key_facts(fact_candidates(wh, dims_now, after_run), maxima["fact_pricing"]))
+    appended["fact_pricing"] = append("fact_pricing", facts)
     return small_frame(
         spark, [(t, appended[t], sizes[t][1] + appended[t]) for t in STAR_ORDER],
         "table_name string, appended_rows bigint, row_count bigint")

@@ -94,13 +94,13 @@ def user_states(users: DataFrame, e: DataFrame, users_tl: DataFrame) -> DataFram
     return S.conform(st, S.USERS, (FROM, TO))
 
 
-def location_timeline(locations: DataFrame, e: DataFrame, intervals: DataFrame) -> DataFrame:
+def location_timeline(locations: DataFrame, e: DataFrame, intervals: DataFrame, last_id: int = 0) -> DataFrame:
     base_end = intervals.filter(F.col("start_seq") == 0).select("product_id", F.col("end_seq").alias(TO))
     base = locations.join(base_end, "product_id").withColumn(FROM, F.lit(0).cast("long"))
     ins = alive_at(e.filter(edit_is("location", "insert") & F.col("product_id").isNotNull()),
                    intervals).filter(F.col("alive_until").isNotNull())
     keyed = assign_keys(ins.select("product_id", "country", "city", SEQ, "alive_until"),
-                        "location_id", [SEQ], base=max_value(locations, "location_id"))
+                        "location_id", [SEQ], base=max(last_id, max_value(locations, "location_id")))
     new = keyed.select("*", F.col(SEQ).alias(FROM), F.col("alive_until").alias(TO))
     return S.conform(base, S.LOCATIONS, (FROM, TO)).unionByName(S.conform(new, S.LOCATIONS, (FROM, TO)))
 
@@ -130,8 +130,11 @@ def review_timeline(reviews: DataFrame, e: DataFrame, intervals: DataFrame,
                      S.REVIEWS, (FROM, TO))
 
 
-def timeline_frames(base: TableStore, ordered: DataFrame) -> dict[str, DataFrame]:
-    """The five timeline tables of `base` under the ordered log `ordered`."""
+def timeline_frames(base: TableStore, ordered: DataFrame, last_location_id: int = 0) -> dict[str, DataFrame]:
+    """The five timeline tables of `base` under the ordered log `ordered`.
+
+    New locations get ids above `last_location_id`, the highest ever given, which a deleted one may have had.
+    """
     ensure_checkpoint_dir(ordered.sparkSession)
     ordered = storable(ordered)
     cats0 = base.read("categories", S.CATEGORIES)
@@ -145,7 +148,7 @@ def timeline_frames(base: TableStore, ordered: DataFrame) -> dict[str, DataFrame
         "products": product_timeline(prods, ordered, intervals, cats),
         "users": user_states(base.read("users", S.USERS), ordered, users_tl),
         "reviews": review_timeline(base.read("reviews", S.REVIEWS), ordered, intervals, users_tl),
-        "locations": location_timeline(base.read("locations", S.LOCATIONS), ordered, intervals),
+        "locations": location_timeline(base.read("locations", S.LOCATIONS), ordered, intervals, last_location_id),
     }
     return tables
 

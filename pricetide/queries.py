@@ -17,11 +17,12 @@ from pricetide import schemas as S
 from pricetide.build import LAST_DAY, REPORT_DAY, T1, T2, T3, T4, Build, build_for, copy_store, staged_before
 from pricetide.plans import (
     catalog, changes, coverage, edits, price_history, quality, rate_runs, rates, refresh, related, replay, reports,
-    star, star_history, timeline, warehouse,
+    scheduled, star, star_history, timeline, warehouse,
 )
 from pricetide.session import new_work_dir
 from pricetide.sources import csv_files
 from pricetide.sources.history import HistoryStore, part_rows
+from pricetide.sources.lake import Lake
 from pricetide.sources.tables import TableStore
 
 
@@ -391,6 +392,19 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _rows(spark, result.rows(), "layer string, table_name string, row_count bigint, changed_rows bigint")
 
 
+def refresh_from_new_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four monthly refreshes of a lake, each from the payloads and edits that arrived since the one before."""
+    b, lake = _b(spark, sf_dir), Lake(spark, new_work_dir(spark, "lake"))
+    for layer, store, tables in (("source", b.s1(), S.SOURCE_TABLES), ("star", b.x1(), S.STAR_TABLES)):
+        lake.use_tables(layer, store, tables)
+    lake.use_history(scheduled.WAREHOUSE, b.h1())
+    lake.layer("staging").write(staged_before(b.staged(), T1), scheduled.STAGED, S.STAGED_RATES)
+    scheduled.start(lake, T1)
+    for month in (4, 5, 6, 7):
+        scheduled.run(lake, b.table("rate_payloads"), b.table("catalog_edits"), dt.datetime(2024, month, 1, 1))
+    return scheduled.run_log(lake)
+
+
 def replay_daily_refreshes(spark: SparkSession, sf_dir: str) -> DataFrame:
     b = _b(spark, sf_dir)
     first = T1.date() + dt.timedelta(days=1)
