@@ -1,12 +1,13 @@
 """Command line of the scheduled jobs over one lake folder.
 
     spark-submit --py-files pricetide.zip pricetide/jobs.py initial-build --lake /lake --catalog /export --payloads /rates
-    spark-submit --py-files pricetide.zip pricetide/jobs.py daily-refresh --lake /lake --payloads /rates
+    spark-submit --py-files pricetide.zip pricetide/jobs.py daily-refresh --lake /lake --payloads /rates --edits /edits
 
 The lake holds the layers `source`, `staging`, `warehouse` and `star`.  The
 first job fills them from catalog export files and landed rate payloads; the
-second stages payloads that landed since, merges the present source tables
-into the warehouse and appends to the star.
+second takes the payloads that landed and the catalog edits that were made since
+the last run, and brings every layer up to date.  What a job wrote becomes
+visible when it has finished.
 """
 
 from __future__ import annotations
@@ -16,12 +17,9 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from pricetide.plans.rates import append_staged
-from pricetide.plans.refresh import daily_refresh, initial_build
-from pricetide.schemas import STAGED_RATES
+from pricetide.plans import scheduled
 from pricetide.sources.csv_files import read_catalog_csv
-from pricetide.sources.history import HistoryStore
-from pricetide.sources.tables import TableStore
+from pricetide.sources.lake import Lake
 
 
 def parse(arguments: list[str] | None) -> argparse.Namespace:
@@ -33,6 +31,7 @@ def parse(arguments: list[str] | None) -> argparse.Namespace:
         job.add_argument("--payloads", required=True, help="Parquet table of landed rate payloads")
         job.add_argument("--at", type=dt.datetime.fromisoformat, help="load time in UTC (default: now)",
                          default=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    jobs.choices["daily-refresh"].add_argument("--edits", help="Parquet table of the catalog change log")
     jobs.choices["initial-build"].add_argument("--catalog", required=True, help="folder of catalog export files (CSV)")
     return parser.parse_args(arguments)
 
@@ -41,15 +40,12 @@ def main(arguments: list[str] | None = None) -> list[tuple]:
     """Run one job; prints and returns layer, table and row counts of what it wrote."""
     args = parse(arguments)
     spark = SparkSession.builder.appName(f"pricetide {args.job}").getOrCreate()
-    source, staging, star = (TableStore(spark, f"{args.lake}/{layer}") for layer in ("source", "staging", "star"))
-    warehouse = HistoryStore(spark, f"{args.lake}/warehouse")
-    payloads = spark.read.parquet(args.payloads)
+    lake, payloads = Lake(spark, args.lake), spark.read.parquet(args.payloads)
     if args.job == "initial-build":
-        rows = initial_build(read_catalog_csv(spark, args.catalog), payloads, args.at, source, staging, warehouse, star)
+        rows = scheduled.build(lake, read_catalog_csv(spark, args.catalog), payloads, args.at)
     else:
-        append_staged(payloads.filter(payloads["fetched_at"] < args.at), staging)
-        staged = staging.read("exchange_rates_raw", STAGED_RATES)
-        rows = daily_refresh(warehouse, source, staged, args.at, warehouse, star).rows()
+        edits = spark.read.parquet(args.edits) if args.edits else None
+        rows = scheduled.run(lake, payloads, edits, args.at).rows()
     for row in rows:
         print(*row, sep="\t")
     return rows

@@ -20,6 +20,10 @@ def test_build_and_refresh_a_lake(spark, sf0001):
     rows, new = refreshed["star", "fact_pricing"]
     assert new > 0 and rows == built["star", "fact_pricing"] + new
 
-    again = jobs.main(["daily-refresh", *common, "2024-03-05T01:00:00"])
-    assert [r[:3] for r in again if r[0] == "star"] == [("star", t, n) for (layer, t), (n, _) in refreshed.items()
+    edits = ["--edits", f"{sf0001}/catalog_edits.parquet"]
+    edited = {r[:2]: r[2:] for r in jobs.main(["daily-refresh", *edits, *common, "2024-04-01T01:00:00"])}
+    assert edited["warehouse", "products"][1] > 0 and edited["star", "fact_pricing"][1] > 0
+
+    again = jobs.main(["daily-refresh", *edits, *common, "2024-04-01T01:00:00"])
+    assert [r[:3] for r in again if r[0] == "star"] == [("star", t, n) for (layer, t), (n, _) in edited.items()
                                                         if layer == "star"]
