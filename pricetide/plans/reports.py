@@ -22,12 +22,14 @@ and one without lists meets one cell a day.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
+from pricetide.session import together
 from pricetide.sources.tables import TableStore
 
 FILTERS = (("categories", "category_name"), ("product_names", "product_name"),
@@ -155,6 +157,19 @@ def roll_up(cells: DataFrame, shown: tuple[str, ...]) -> DataFrame:
     return cells.groupingSets(sets, "full_date", *columns).agg(F.grouping_id().alias(LEFT_OUT), *sums)
 
 
+def price_cube(cells: DataFrame, out: TableStore) -> DataFrame:
+    """Cells summed up for every set of filter columns and written, one folder per set.
+
+    Any report takes it in place of the cells and reads only the sets that its requests need.
+    """
+    return out.write(roll_up(cells, ()).hint("rebalance", F.col(LEFT_OUT)), "price_cube", partition_by=[LEFT_OUT])
+
+
+def _by_day(cells: DataFrame) -> DataFrame:
+    """Cells, or the coarsest ones of a cube, in which every view row counts once."""
+    return cells.filter(F.col(LEFT_OUT) == (1 << len(FILTERS)) - 1) if LEFT_OUT in cells.columns else cells
+
+
 def match_cells(cells: DataFrame, requests: DataFrame, shown: tuple[str, ...] = ()) -> DataFrame:
     """(request, cell) pairs, cells grouped by date, the request's filter columns and the `shown` columns."""
     req = normalize_requests(requests)
@@ -162,7 +177,8 @@ def match_cells(cells: DataFrame, requests: DataFrame, shown: tuple[str, ...] =
     for place, (name, column) in enumerate(reversed(FILTERS)):
         if column not in shown:
             left_out = left_out + F.when(F.col(name).isNull(), 1 << place).otherwise(0)
-    return _match(roll_up(cells, shown), req.withColumn(LEFT_OUT, left_out), cells, ["_kind", "_value", LEFT_OUT])
+    sums = cells if LEFT_OUT in cells.columns else roll_up(cells, shown)
+    return _match(sums, req.withColumn(LEFT_OUT, left_out), _by_day(cells), ["_kind", "_value", LEFT_OUT])
 
 
 def exact_mean(total: str, n: str) -> Column:
@@ -193,7 +209,7 @@ def write_detail(view: DataFrame, requests: DataFrame, out: TableStore) -> DataF
 def record_counts(view: DataFrame, requests: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     cells = cells if cells is not None else price_cells(view)
     kept = match_cells(cells, requests).groupBy("request_id").agg(F.sum("n_rows").alias("_n"))
-    total = cells.agg(F.sum("n_rows")).first()[0] or 0
+    total = _by_day(cells).agg(F.sum("n_rows")).first()[0] or 0
     return (requests.select("request_id").join(kept, "request_id", "left")
             .select("request_id", F.coalesce("_n", F.lit(0)).cast("long").alias("filtered_rows"),
                     F.lit(total).cast("long").alias("total_rows")))
@@ -263,27 +279,22 @@ REPORT_OUTPUTS = ("record_counts", "pricing_kpis", "avg_price_by_category",
 def report_batch(view: DataFrame, requests: DataFrame, out: TableStore) -> DataFrame:
     """Job: answer every request in one batch and write the six outputs.
 
-    The view and its cells are built once and reused by every output; the
-    detail rows are written partitioned by request.
+    The view is joined and summed up once, and every output reads what this
+    left; the detail rows are written partitioned by request.
     """
     spark: SparkSession = view.sparkSession
-    view = view.persist()
-    cells = price_cells(view).persist()
-    try:
-        outputs = {
-            "record_counts": record_counts(view, requests, cells),
-            "pricing_kpis": pricing_kpis(view, requests, cells),
-            "avg_price_by_category": avg_price_by_category(view, requests, cells),
-            "avg_price_by_country": avg_price_by_country(view, requests, cells),
-            "price_trend_pivot": price_trend_pivot(view, requests, cells),
-        }
-        counts = []
-        for name, df in outputs.items():
-            counts.append((name, out.write(df, name).count()))
-        counts.append(("pricing_detail", write_detail(view, requests, out).count()))
-    finally:
-        cells.unpersist()
-        view.unpersist()
+    view = out.write(view, "pricing_view", S.PRICING_VIEW)
+    cube = price_cube(price_cells(view), out)
+    reports = {"record_counts": record_counts, "pricing_kpis": pricing_kpis,
+               "avg_price_by_category": avg_price_by_category, "avg_price_by_country": avg_price_by_country,
+               "price_trend_pivot": price_trend_pivot}
+
+    def write(name: str) -> tuple[str, int]:
+        rows = (write_detail(view, requests, out) if name == "pricing_detail"
+                else out.write(reports[name](view, requests, cube), name))
+        return name, rows.count()
+
+    counts = together([partial(write, name) for name in REPORT_OUTPUTS])
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 

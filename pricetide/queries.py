@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pricetide import schemas as S
 from pricetide.build import LAST_DAY, REPORT_DAY, T1, T2, T3, T4, Build, build_for, copy_store, staged_before
 from pricetide.plans import (
-    catalog, changes, coverage, edits, price_history, quality, rate_runs, rates, refresh, related, replay, reports,
-    scheduled, star, star_history, timeline, warehouse,
+    catalog, changes, coverage, edits, listings, price_history, quality, rate_runs, rates, recovery, refresh, related,
+    replay, reports, scheduled, star, star_history, timeline, warehouse,
 )
 from pricetide.session import new_work_dir
 from pricetide.sources import csv_files
@@ -26,6 +26,9 @@ from pricetide.sources.lake import Lake
 from pricetide.sources.tables import TableStore
 
 
+RESTORED_AT = dt.datetime(2024, 3, 31)
+
+
 def _b(spark: SparkSession, sf_dir: str) -> Build:
     return build_for(spark, sf_dir)
 
@@ -93,6 +96,11 @@ def related_products(spark: SparkSession, sf_dir: str) -> DataFrame:
         related.product_reviewers(b.table("catalog_rows"), b.s1().read("products", S.PRODUCTS)))
 
 
+def duplicate_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products listed under several ids, by their titles."""
+    return listings.duplicate_listings(_b(spark, sf_dir).s1().read("products", S.PRODUCTS))
+
+
 # ---- change log ---------------------------------------------------------------------
 
 def _s1_tables(b: Build) -> dict[str, DataFrame]:
@@ -297,6 +305,12 @@ def warehouse_history_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return part_rows(history, S.WAREHOUSE_TABLES)
 
 
+def restore_source_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source tables as they stood before the day of the incremental load."""
+    return recovery.restore_source_tables(_history(_b(spark, sf_dir).h2()), RESTORED_AT,
+                                          TableStore(spark, new_work_dir(spark, "restored")))
+
+
 # ---- star ---------------------------------------------------------------------------
 
 def star_full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
