@@ -3,8 +3,12 @@
 Reading goes by each file's own header (column order may differ between
 files), keeps white space, treats a quoted field with commas, quotes or line breaks as
 one field, and keeps NULL (an empty unquoted field) apart from '' (a
-quoted empty field).  Multi-line records make a file unsplittable, so read
-parallelism comes from the number of files.
+quoted empty field).  One large file is read by many tasks although fields
+may hold line breaks: each task reads a range of lines and counts the quotes
+in each.  A line with an odd number of them opens or closes a field that
+spans lines, so the number of such lines before a line, over the whole file,
+tells whether it begins a record and, if not, which record it continues.
+Records end with \\n or \\r\\n, and quotes stand only in quoted fields.
 
 Writing encodes each record as one RFC 4180 line with column expressions
 (quoting a field when it holds a comma, quote, line break, leading or
@@ -16,10 +20,13 @@ the first line of every file is the header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
+from pricetide.session import new_work_dir
 
 # Read as NULL only when a field is empty and unquoted: no text equals this.
 _NULL_MARK = "\u0000\u0000null\u0000\u0000"
@@ -72,6 +79,48 @@ def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return found
 
 
+def _placed_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The lines of the files: file, line (its number in the file, from 0), text, and flips.
+
+    `flips` counts the lines up to and without this one that hold an odd number of quotes.
+    """
+    path = new_work_dir(spark, "csv-lines")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # Written once, because a second scan of the files may cut them into other ranges.
+    (spark.read.text(files, lineSep="\n")
+     .select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("range"),
+             F.monotonically_increasing_id().alias("place"), (quotes % 2).alias("odd"), F.col("value").alias("text"))
+     .write.parquet(path))
+    lines = spark.read.schema("file string, range long, place long, odd int, text string").parquet(path)
+    earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range of a file.
+    ranges = (lines.groupBy("file", "range").agg(F.sum("odd").alias("n_odd"), F.count(F.lit(1)).alias("n_lines"))
+              .withColumns({"odd_before": F.coalesce(F.sum("n_odd").over(earlier), F.lit(0)),
+                            "lines_before": F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))}))
+    unclosed = ranges.groupBy("file").agg((F.sum("n_odd") % 2).alias("open")).filter("open = 1").limit(5).collect()
+    if unclosed:
+        raise ValueError(f"quotes are not closed in {', '.join(r['file'] for r in unclosed)}")
+    within = Window.partitionBy("file", "range").orderBy("place")
+    return (lines.withColumns({
+        "odd_here": F.sum("odd").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("odd"),
+        "line_here": F.row_number().over(within) - 1})
+        .join(ranges, ["file", "range"])
+        .select("file", (F.col("lines_before") + F.col("line_here")).alias("line"), "text", "odd",
+                (F.col("odd_before") + F.col("odd_here")).alias("flips")))
+
+
+def _records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The records of the files below their headers: file, line (where it begins) and text."""
+    lines = _placed_lines(spark, files).filter("line > 0")
+    in_parts = (F.col("odd") == 1) | (F.col("flips") % 2 == 1)
+    # The line that opens a record of several lines has an even number of flips before it, the others one more.
+    joined = (lines.filter(in_parts).groupBy("file", F.floor(F.col("flips") / 2).alias("record"))
+              .agg(F.array_sort(F.collect_list(F.struct("line", "text"))).alias("parts"))
+              .select("file", F.col("parts")[0]["line"].alias("line"), F.array_join("parts.text", "\n").alias("text")))
+    whole = lines.filter(~in_parts).select("file", "line", "text").unionByName(joined)
+    return whole.withColumn("text", F.regexp_replace("text", r"\r\z", "")).filter("text <> ''")
+
+
 def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
     """Every field as text, named by its file's header; files must have the same columns in any order.
 
@@ -80,15 +129,14 @@ def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame
     headers = {h: files for h, files in _headers(spark, path).items() if h}
     if not headers:
         raise ValueError(f"{path} has no CSV file with a header")
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "nullValue": _NULL_MARK,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     result = None
-    for files in headers.values():
-        part = spark.read.csv(files, header=True, multiLine=True, quote='"', escape='"',
-                              nullValue=_NULL_MARK, ignoreLeadingWhiteSpace=False,
-                              ignoreTrailingWhiteSpace=False, inferSchema=False, encoding="UTF-8")
-        if ordered:
-            # A multi-line file is read whole by one task, so the row counter rises along the file.
-            part = part.select("*", F.col("_metadata.file_name").alias("_file"),
-                               F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
+    for header, files in headers.items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        schema = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+        part = _records(spark, files).select("file", "line", F.from_csv("text", schema, options).alias("fields"))
+        part = part.select("fields.*", *([F.col("file").alias("_file"), F.col("line").alias("_line")] if ordered else []))
         result = part if result is None else result.unionByName(part)
     if not ordered:
         return result
@@ -96,8 +144,8 @@ def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame
     places = spark.createDataFrame(list(enumerate(names)), "_place long, _name string")
     # One short row per file.
     return (result.join(F.broadcast(places), F.url_decode("_file") == F.col("_name"))
-            .withColumn("line_no", F.shiftleft("_place", 33) + F.col("_row"))
-            .drop("_file", "_row", "_place", "_name"))
+            .withColumn("line_no", F.shiftleft("_place", 33) + F.col("_line"))
+            .drop("_file", "_line", "_place", "_name"))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import random
+
 import pytest
 
 from pricetide import schemas as S
@@ -18,6 +21,31 @@ def test_files_with_different_column_orders(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("1", "x\ny"), ("2", None), ("3", "z"), ("4", "")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_read_in_many_ranges(spark, tmp_path, line_end):
+    rng = random.Random(5)
+    parts = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", " ", "|", "\t", "long text " * 9]
+    rows = [(str(i), "".join(rng.choices(parts, k=rng.randint(0, 12))), "".join(rng.choices(parts[:4], k=3)))
+            for i in range(3000)]
+    rows[1500] = ("1500", "line\n" * 5000, "over several ranges")
+    with open(tmp_path / "1.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([("n", "x", "y"), *rows])
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")
+    try:
+        got = csv_files.read_csv(spark, str(tmp_path), ordered=True).orderBy("line_no").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [(r["n"], r["x"], r["y"]) for r in got] == rows
+
+
+def test_unclosed_quote_is_an_error(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b\n1,"x\n2,y\n')
+    with pytest.raises(ValueError, match="1.csv"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
 def test_missing_column_is_an_error(spark, tmp_path):
     columns = ["categroy" if c == "category" else c for c in S.CATALOG_ROWS.fieldNames()]
     (tmp_path / "1.csv").write_text(",".join(columns) + "\n")
