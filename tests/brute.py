@@ -90,6 +90,24 @@ def apply_edits(s1: dict[str, list[dict]], edits: pd.DataFrame, before) -> dict[
     }
 
 
+def changes_one_by_one(products: dict[str, tuple], edits: list[dict]) -> list[tuple]:
+    """Updates that changed a product's prices or currency, with the values before and after."""
+    now, found = dict(products), []
+    for e in sorted({e["edit_id"]: e for e in edits}.values(), key=lambda e: (e["edited_at"], e["edit_id"])):
+        p, values = e["product_id"], tuple(e[c] for c in ("actual_price", "discounted_price", "currency"))
+        if e["entity"] != "product" or p is None:
+            continue
+        if e["action"] == "delete":
+            now.pop(p, None)
+        elif e["action"] == "insert" and e["actual_price"] is not None and e["product_name"] is not None:
+            now.setdefault(p, values)
+        elif e["action"] == "update" and p in now:
+            old, now[p] = now[p], tuple(o if v is None else v for o, v in zip(now[p], values))
+            if old != now[p]:
+                found.append((e["edit_id"], p, e["edited_at"], *[x for pair in zip(old, now[p]) for x in pair]))
+    return found
+
+
 # ---- warehouse and star, one row at a time ----------------------------------------
 
 OPEN = None  # set by callers to the open end timestamp
