@@ -5,7 +5,9 @@ every word of a segment, the places where it occurs. `phrase_matches` then looks
 up runs of consecutive benchmark words: it starts from the places of a run's
 rarest word, shifts them to where the run would begin, and keeps those that the
 lists of the other words confirm, rarest first. Segments are searched apart from
-each other, so work and memory per task don't depend on the size of the corpus.
+each other, so work and memory per task don't depend on the size of the corpus. A run
+that many items share, such as a common prompt, is searched for once; its items are
+joined to what was found.
 """
 
 from __future__ import annotations
@@ -62,16 +64,18 @@ def build_index(documents: DataFrame) -> DataFrame:
             "phrase-index")
 
 
-def _passes(benchmark: DataFrame, run: int, most: int, short_items: bool) -> Iterator[tuple[list, list[str], np.ndarray]]:
-    """Parts of the benchmark of about `most` words: item ids, distinct words, and a row per run of `run` words.
+def _passes(benchmark: DataFrame, run: int, most: int, short_items: bool) -> Iterator[tuple[pa.Table, list[str], np.ndarray]]:
+    """Parts of the benchmark of about `most` words: sets of items, distinct words, and a row per distinct run of words.
 
-    A row holds the item's place in the ids and the run's words, padded with -1.
+    A row holds the number of the set of items that have the run, and the run's `run` words, padded with -1. The sets
+    are rows of `items` (their number) and item_id, together no more than there are words.
     """
     ids, texts, size = [], [], 0
+    id_type = _arrow_type(benchmark, "item_id")
 
-    def runs() -> tuple[list, list[str], np.ndarray]:
+    def runs() -> tuple[pa.Table, list[str], np.ndarray]:
         words, codes, begins = coded_words(pa.array(texts, pa.string()))
-        rows = []
+        rows = [np.zeros((0, run + 1), np.int64)]
         for item, (a, b) in enumerate(zip(begins, begins[1:])):
             own = codes[a:b]
             if len(own) < run and not short_items:
@@ -80,8 +84,20 @@ def _passes(benchmark: DataFrame, run: int, most: int, short_items: bool) -> Ite
                 own = np.concatenate([own, np.full(run - len(own), -1)])
             if len(own):
                 windows = np.lib.stride_tricks.sliding_window_view(own, run)
-                rows.append(np.column_stack([np.full(len(windows), item), windows]))
-        return list(ids), words.to_pylist(), np.concatenate(rows) if rows else np.zeros((0, run + 1), np.int64)
+                rows.append(np.column_stack([windows, np.full(len(windows), item)]))
+        # Sorted by words and then item, so that the items of a run lie together.
+        rows = np.unique(np.concatenate(rows), axis=0)
+        new = np.ones(len(rows), bool)
+        new[1:] = (rows[1:, :-1] != rows[:-1, :-1]).any(1)
+        at = np.flatnonzero(new)
+        sets: dict[bytes, int] = {}
+        items = np.ascontiguousarray(rows[:, -1])
+        of = [sets.setdefault(items[a:b].tobytes(), len(sets)) for a, b in zip(at, np.append(at[1:], len(rows)))]
+        members = [np.frombuffer(key, np.int64) for key in sets]
+        listed = pa.table({
+            "items": pa.array(np.repeat(np.arange(len(members)), [len(m) for m in members]), pa.int64()),
+            "item_id": pa.array(ids, id_type).take(pa.array(np.concatenate([np.zeros(0, np.int64), *members])))})
+        return listed, words.to_pylist(), np.column_stack([np.array(of, np.int64), rows[at, :-1]])
 
     for row in benchmark.select("item_id", "text").toLocalIterator():
         ids.append(row["item_id"])
@@ -127,9 +143,9 @@ def _search(words: list[str], lists: list[bytes], vocabulary: list[str], runs: n
     return run, begin, exact
 
 
-def _searcher(sent: Broadcast, slop: int) -> Callable[[pa.Table], pa.Table]:
+def _searcher(sent: Broadcast, slop: int, first_set: int) -> Callable[[pa.Table], pa.Table]:
     def search(segment: pa.Table) -> pa.Table:
-        ids, vocabulary, runs = sent.value
+        vocabulary, runs = sent.value
         segment = segment.combine_chunks()
         is_doc = pc.is_null(segment["word"])
         docs, words = segment.filter(is_doc).sort_by("begin"), segment.filter(pc.invert(is_doc))
@@ -158,7 +174,7 @@ def _searcher(sent: Broadcast, slop: int) -> Callable[[pa.Table], pa.Table]:
             "segment": pa.array(np.full(len(at), segment["segment"][0].as_py()), pa.int64()),
             "begin": begins[row] if len(at) else pa.array([], pa.int64()),
             "doc_id": docs["doc_id"].take(pa.array(row)),
-            "item_id": ids.take(pa.array(of)),
+            "items": (of + first_set).astype(np.int64),
             "start": begin[at] - begins[row] if len(at) else pa.array([], pa.int64()),
             "n_words": (end[last] - begin[at]).astype(np.int64),
             "exact": exact[at]})
@@ -166,29 +182,40 @@ def _searcher(sent: Broadcast, slop: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
-def phrase_matches(index: DataFrame, benchmark: DataFrame, run: int = RUN, slop: int = 0,
-                   words_per_pass: int = WORDS_PER_PASS, short_items: bool = True) -> DataFrame:
-    """Where runs of `run` consecutive words of benchmark items occur in the indexed documents.
-
-    An item of fewer words is one run, or none without `short_items`; one without words has none. Returns segment, begin (both name the
-    document's row in the index), doc_id, item_id, start, n_words and exact: one row per unbroken stretch of
-    matched words, start counted from the document's first word. With `slop`, a run also matches where each of
-    its words lies within that many words of its place beside the rarest one; `exact` tells such rows apart.
-    """
+def _stretches(index: DataFrame, benchmark: DataFrame, run: int, slop: int, words_per_pass: int,
+               short_items: bool) -> tuple[DataFrame, DataFrame]:
+    """Where benchmark runs occur, by sets of items that share them, and the item_id of each set's members."""
     spark = index.sparkSession
-    doc, item = (d.schema[c].dataType.simpleString() for d, c in ((index, "doc_id"), (benchmark, "item_id")))
-    schema = (f"segment long, begin long, doc_id {doc}, item_id {item}, start long, n_words long, exact boolean")
-    found = None
-    for ids, vocabulary, runs in _passes(benchmark, run, words_per_pass, short_items):
-        sent = spark.sparkContext.broadcast((pa.array(ids, _arrow_type(benchmark, "item_id")), vocabulary, runs))
+    doc = index.schema["doc_id"].dataType.simpleString()
+    schema = f"segment long, begin long, doc_id {doc}, items long, start long, n_words long, exact boolean"
+    found = spark.createDataFrame([], schema)
+    sets = spark.createDataFrame([], f"items long, item_id {benchmark.schema['item_id'].dataType.simpleString()}")
+    n_sets = 0
+    for listed, vocabulary, runs in _passes(benchmark, run, words_per_pass, short_items):
+        sent = spark.sparkContext.broadcast((vocabulary, runs))
         wanted = spark.createDataFrame([(w,) for w in vocabulary], "word string")
 
         # A pass has at most WORDS_PER_PASS distinct words and one item's more, a few megabytes.
         needed = index.join(F.broadcast(wanted), "word", "left_semi").select(*index.columns)
-        part = needed.unionByName(index.filter("word is null")).groupBy("segment").applyInArrow(
-            _searcher(sent, slop), schema)
-        found = part if found is None else found.unionByName(part)
-    return stored(found, "phrase-matches") if found is not None else spark.createDataFrame([], schema)
+        found = found.unionByName(needed.unionByName(index.filter("word is null")).groupBy("segment").applyInArrow(
+            _searcher(sent, slop, n_sets), schema))
+        sets = sets.unionByName(spark.createDataFrame(listed, sets.schema).withColumn("items", F.col("items") + n_sets))
+        n_sets += len(runs)
+    return stored(found, "phrase-matches"), sets
+
+
+def phrase_matches(index: DataFrame, benchmark: DataFrame, run: int = RUN, slop: int = 0,
+                   words_per_pass: int = WORDS_PER_PASS, short_items: bool = True) -> DataFrame:
+    """Where runs of `run` consecutive words of benchmark items occur in the indexed documents.
+
+    An item of fewer words is one run, or none without `short_items`; one without words has none. Returns segment,
+    begin (both name the document's row in the index), doc_id, item_id, start, n_words and exact: one row per item and
+    stretch of words matched by runs that the same items share, start counted from the document's first word. With
+    `slop`, a run also matches where each of its words lies within that many words of its place beside the rarest one;
+    `exact` tells such rows apart.
+    """
+    found, sets = _stretches(index, benchmark, run, slop, words_per_pass, short_items)
+    return found.join(sets, "items").select("segment", "begin", "doc_id", "item_id", "start", "n_words", "exact")
 
 
 def _arrow_type(df: DataFrame, column: str) -> pa.DataType:
@@ -200,7 +227,7 @@ def _arrow_type(df: DataFrame, column: str) -> pa.DataType:
 def contamination(documents: DataFrame, benchmark: DataFrame, run: int = RUN) -> DataFrame:
     """How much of each document lies inside benchmark runs: doc_id, n_words, n_hit, and the sorted `items` found."""
     index = build_index(documents)
-    spans = phrase_matches(index, benchmark, run)
+    spans, sets = _stretches(index, benchmark, run, 0, WORDS_PER_PASS, True)
     docs = index.filter("word is null").select("segment", "begin", "n_words", "doc_id")
     reached = F.max(F.col("start") + F.col("length")).over(
         Window.partitionBy("segment", "begin").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
@@ -208,8 +235,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, run: int = RUN) ->
             .withColumn("new", F.greatest(F.lit(0), F.col("start") + F.col("length")
                                           - F.greatest("start", "reached")))
             .groupBy("segment", "begin")
-            .agg(F.sum("new").alias("n_hit"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
-            .withColumn("found", F.lit(True)))
+            .agg(F.sum("new").alias("n_hit"), F.collect_set("items").alias("sets")))
+    named = (hits.select("segment", "begin", F.explode("sets").alias("items")).join(sets, "items")
+             .groupBy("segment", "begin").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
+    hits = hits.drop("sets").join(named, ["segment", "begin"]).withColumn("found", F.lit(True))
     # Texts without words share their place with the next text, so only texts with words take hits.
     joined = docs.join(hits, ["segment", "begin"], "left")
     real = F.col("found") & (F.col("n_words") > 0)

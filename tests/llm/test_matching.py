@@ -52,6 +52,17 @@ def test_near_phrases(spark):
     assert {tuple(r) for r in found} == {(0, True), (1, False)}
 
 
+def test_shared_prompt_is_searched_once(spark):
+    prompt = "answer the question below in one short sentence and explain why it holds"
+    items = [(i, f"{prompt} item{i} " + " ".join(f"w{i}x{k}" for k in range(12))) for i in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = corpus(spark, [prompt, f"so {prompt} item3 w3x0", items[7][1], "nothing of this"] * 3)
+    searched, _sets = decontamination._stretches(decontamination.build_index(docs), benchmark, 10, 0, 10**6, True)
+    assert searched.count() <= 3 * 5
+    found = [(r["n_hit"], len(r["items"])) for r in decontamination.contamination(docs, benchmark).orderBy("doc_id").collect()]
+    assert found == [(13, 40), (15, 40), (26, 40), (0, 0)] * 3
+
+
 def test_fingerprints_and_groups(spark):
     rng = np.random.default_rng(5)
     base = [" ".join(rng.choice(["Sun", "moon", "star", "sky", "sea", "Ümlaut"], 80)) for _ in range(30)]
