@@ -41,8 +41,9 @@ def test_coverage_adds_up(spark, folder):
         assert r.status in want
 
 
+@pytest.mark.parametrize("several", [6, 1])
 @pytest.mark.parametrize("frequent", [1, 3, 10**6])
-def test_related_products(spark, folder, frequent):
+def test_related_products(spark, folder, frequent, several):
     products = build_for(spark, folder).s1().read("products", S.PRODUCTS)
     raw = spark.read.parquet(f"{folder}/catalog_rows.parquet")
     known = {r.product_id for r in products.collect()}
@@ -55,10 +56,17 @@ def test_related_products(spark, folder, frequent):
         scores = [(-len(mine & theirs) / len(mine | theirs), b.encode(), len(mine & theirs))
                   for b, theirs in people.items() if b != a and mine & theirs]
         want += [(a, i, b.decode(), n, -s) for i, (s, b, n) in enumerate(sorted(scores)[:10], 1)]
-    got = related.related_products(related.product_reviewers(raw, products), frequent=frequent)
+    got = related.related_products(related.product_reviewers(raw, products), frequent=frequent, several=several)
     assert_same(rows_of(got.collect()), rows_of(want), "related products")
 
 
+def test_products_of_a_frequent_reviewer_are_not_all_paired(spark):
+    links = spark.createDataFrame([(f"p{i:03}", r) for i in range(120) for r in ["all", *(f"{i}-{k}" for k in range(i))]],
+                                  "product_id string, reviewer string")
+    sizes = links.groupBy("product_id").count().withColumnRenamed("count", "size")
+    assert related.compared_pairs(links, sizes, top=10, frequent=50, several=6).count() <= 120 * 11
+
+
 def test_category_price_history(spark, folder):
     b = build_for(spark, folder)
     base = {t: [r.asDict() for r in b.s1().read(t, sch).collect()] for t, sch in S.SOURCE_TABLES.items()}
