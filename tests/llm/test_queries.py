@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-import brute
+import plain_python
 from pricetide.llm import queries
 
 
@@ -51,18 +51,18 @@ def test_training_order(spark, odd):
 def test_benchmark_contamination(spark, odd, tables):
     windows = {}
     for item in tables["benchmark"]:
-        w = brute.words(item["text"])
+        w = plain_python.words(item["text"])
         for i in range(max(1, len(w) - 9) if w else 0):
             windows.setdefault(tuple(w[i:i + 10]), set()).add(str(item["item_id"]))
     lengths, want = {len(w) for w in windows}, Counter()
     for d in tables["documents"]:
-        w, hit, items = brute.words(d["text"]), set(), set()
+        w, hit, items = plain_python.words(d["text"]), set(), set()
         for n in lengths:
             for i in range(len(w) - n + 1):
                 if found := windows.get(tuple(w[i:i + n])):
                     hit |= set(range(i, i + n))
                     items |= found
-        want[d["doc_id"], len(w), len(hit), len(items), brute.sha(",".join(sorted(items))), bool(hit)] += 1
+        want[d["doc_id"], len(w), len(hit), len(items), plain_python.sha(",".join(sorted(items))), bool(hit)] += 1
     assert results(queries.benchmark_contamination(spark, odd), "doc_id", "n_words", "n_hit", "n_items", "items_sha256",
                    "contaminated") == want
 
@@ -76,7 +76,7 @@ def test_secret_spans(spark, odd, tables):
         spans += [(m.start(), 1, f"access:{m.start()}:{m.end()}") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
         spans += [(m.start(), 2, f"hex:{m.start()}:{m.end()}") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
         kinds = Counter(s[1] for s in spans)
-        want[d["doc_id"], kinds[0], kinds[1], kinds[2], brute.sha(",".join(s[2] for s in sorted(spans)))] += 1
+        want[d["doc_id"], kinds[0], kinds[1], kinds[2], plain_python.sha(",".join(s[2] for s in sorted(spans)))] += 1
     assert results(queries.secret_spans(spark, odd), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == want
 
 
@@ -99,7 +99,7 @@ def test_judged_urls(spark, odd, tables):
     assert len(got) == len(tables["pages"])
     for page in tables["pages"]:
         found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", page["url"] or "")
-        host, path = (found[1].translate(brute.CAPITALS), found[2]) if found else ("", "")
+        host, path = (found[1].translate(plain_python.CAPITALS), found[2]) if found else ("", "")
         fits = [r for r in rules if (host == (own := r.split("/")[0]) or host.endswith(f".{own}"))
                 and path.startswith(r[len(own):])]
         rule = max(fits, key=len, default=None)
@@ -111,7 +111,7 @@ def test_judged_urls(spark, odd, tables):
 def test_near_duplicate_documents(spark, odd, tables):
     ids, prints = [], []
     for d in sorted(tables["documents"], key=lambda d: d["doc_id"]):
-        w = re.findall(r"[^\x20\x09-\x0D]+", (d["text"] or "").translate(brute.CAPITALS))
+        w = re.findall(r"[^\x20\x09-\x0D]+", (d["text"] or "").translate(plain_python.CAPITALS))
         shingles = [" ".join(w[i:i + 4]) for i in range(max(1, len(w) - 3))] if w else []
         bits = sum((np.array([h >> b & 1 for b in range(64)]) for h in
                     (xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles)), np.zeros(64, int))
@@ -129,7 +129,7 @@ def test_near_duplicate_documents(spark, odd, tables):
 def test_license_notices(spark, odd, tables):
     phrases, want = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}, Counter()
     for d in tables["documents"]:
-        w = brute.words(d["text"])
+        w = plain_python.words(d["text"])
         at = [(i, label) for p, label in phrases.items() for i in range(len(w)) if tuple(w[i:i + len(p)]) == p]
         places = [i for i, _ in at]
         want[d["doc_id"], len(w), len(at), min(places, default=None), max(places, default=None),
@@ -150,9 +150,9 @@ def test_manifest_and_sample(spark, odd, tables):
     docs = tables["documents"]
     changed = {d["doc_id"]: d["text"].replace("\n", "") for d in docs
                if d["text"] is not None and zlib.crc32(str(d["doc_id"]).encode()) % 2 == 0}
-    want = brute.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], "source", changed)
+    want = plain_python.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], "source", changed)
     assert {r["doc_id"]: tuple(r)[1:] for r in queries.manifest_proofs(spark, odd).collect()} == want
-    want = brute.importance([(d["doc_id"], d["text"]) for d in docs], [b["text"] for b in tables["benchmark"]], 2024, 1,
+    want = plain_python.importance([(d["doc_id"], d["text"]) for d in docs], [b["text"] for b in tables["benchmark"]], 2024, 1,
                             10_000, 20, 10)
     assert {r["doc_id"]: tuple(r)[1:] for r in queries.importance_sample(spark, odd).collect()} == want
 

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-import brute
+import plain_python
 from corpora import ODD_TEXTS, corpus
 from pricetide.llm import importance, merkle, quality
 from pricetide.llm.pu_learning import estimated_prior
@@ -26,7 +26,7 @@ def test_resampling(spark, most_words):
     target = _sentences(20, 2) + [None, ""]
     got = importance.resampled(corpus(spark, texts), spark.createDataFrame([(t,) for t in target], "text string"), 7,
                                most_words, 97, 5, 25)
-    want = brute.importance(list(enumerate(texts)), target, 7, most_words, 97, 5, 25)
+    want = plain_python.importance(list(enumerate(texts)), target, 7, most_words, 97, 5, 25)
     assert {r["doc_id"]: tuple(r)[1:] for r in got.collect()} == want
 
 
@@ -59,7 +59,7 @@ def test_manifest(spark, monkeypatch, levels, stretch, rows):
     changed = {r["doc_id"]: r["text"].replace("e", "") for r in table if r["text"]}
     got = merkle.checked(docs, ["doc_id", "text", "n"], "source", {"text": merkle.F.replace(
         "text", merkle.F.lit("e"), merkle.F.lit(""))})
-    assert {r["doc_id"]: tuple(r)[1:] for r in got.collect()} == brute.manifest(
+    assert {r["doc_id"]: tuple(r)[1:] for r in got.collect()} == plain_python.manifest(
         table, ["doc_id", "text", "n"], "source", changed)
 
 
