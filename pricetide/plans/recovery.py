@@ -27,8 +27,11 @@ def source_at(history: dict[str, DataFrame], moment: dt.datetime) -> dict[str, D
     categories = parents("categories", "categories_sk", "category_sk", "category_id")
     products = parents("products", "products_sk", "product_sk", "product_id")
     users = parents("users", "users_sk", "user_sk", "user_id")
+    # A product may have a large part of all reviews, so their texts are not sent to the task of its key.
+    named = (valid["reviews"].select("reviews_sk", "product_sk", "user_sk").join(products, "product_sk", "left")
+             .join(users, "user_sk", "left").select("reviews_sk", "product_id", "user_id"))
     found = valid | {"products": valid["products"].join(categories, "category_sk", "left"),
-                     "reviews": valid["reviews"].join(products, "product_sk", "left").join(users, "user_sk", "left"),
+                     "reviews": valid["reviews"].join(named, "reviews_sk"),
                      "locations": valid["locations"].join(products, "product_sk", "left")}
     return {t: S.conform(found[t], schema) for t, schema in S.SOURCE_TABLES.items()}
 
