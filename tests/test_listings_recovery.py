@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of
 from pricetide import queries as Q
@@ -81,3 +82,28 @@ def test_batch_writes_what_single_reports_return(spark, sf001):
         got = out.read(name).select(*want.columns).collect()
         assert len(got) == n
         assert_same(rows_of(got), rows_of(want.collect()), name)
+
+
+def test_long_titles_and_other_limits(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    titles = {}
+    for i in range(150):
+        size = rng.randint(1, 40)
+        some = titles[f"P{i - 1:03}"].split() if i % 3 else rng.sample(words, size)
+        for _ in range(rng.randint(0, 4) if i % 3 else 0):
+            some[rng.randrange(len(some))] = rng.choice(words)
+        titles[f"P{i:03}"] = " ".join(some)
+    sets = {p: set(t.split()) for p, t in titles.items()}
+    rows = spark.createDataFrame([(p, sorted(w)) for p, w in sets.items()], "title string, words array<string>")
+    for alike in (45, 80, 95):
+        expected = {(a, b) for a in sets for b in sets
+                    if a < b and 100 * len(sets[a] & sets[b]) >= alike * len(sets[a] | sets[b])}
+        assert {tuple(r) for r in listings.alike_pairs(rows, alike).collect()} == expected and expected
+
+
+def test_titles_of_common_words_seldom_meet(spark):
+    titles = [(f"b{b}", f"i{i}", f"l{line}", f"n{(b + i + line) % 12}") for b in range(12) for i in range(12) for line in range(12)]
+    places = (spark.createDataFrame([(list(t),) for t in titles], "words array<string>")
+              .select(F.explode(listings.meeting_places(F.col("words"), F.size("words"), 80)).alias("place")))
+    assert places.groupBy("place").count().agg(F.max("count")).first()[0] == 1
