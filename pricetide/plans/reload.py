@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pricetide import schemas as S
 from pricetide.operators.keys import assign_keys, max_value
+from pricetide.operators.scd2 import DIGEST, digest
 from pricetide.plans import catalog
-from pricetide.session import new_work_dir
 from pricetide.sources.lake import Lake
 from pricetide.sources.tables import TableStore
 
@@ -42,16 +42,20 @@ def keep_ids(new: DataFrame, stored: DataFrame, key: str, same: list[str], last_
 
 
 def differences(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """table_name, row_key, row_value and status (new, removed, changed or same) of every row of either state."""
+    """table_name, row_key, row_value and status (new, removed, changed or same) of every row of either state.
+
+    Rows are compared by digest, so that long texts need not travel.
+    """
     found = []
     for table, (key, label) in LABELS.items():
-        fields = F.struct(*S.SOURCE_TABLES[table].fieldNames())
-        old = before[table].select(F.col(key).cast("string").alias("row_key"), fields.alias("old"))
-        new = after[table].select(F.col(key).cast("string").alias("row_key"), fields.alias("new"))
+        def short(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(F.col(key).cast("string").alias("row_key"), F.struct(
+                F.col(label).alias("label"), digest(S.SOURCE_TABLES[table].fieldNames())).alias(name))
+
         status = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "removed")
-                  .when(F.col("old").eqNullSafe(F.col("new")), "same").otherwise("changed"))
-        value = F.when(F.col("new").isNull(), F.col(f"old.{label}")).otherwise(F.col(f"new.{label}"))
-        found.append(old.join(new, "row_key", "full").select(
+                  .when(F.col(f"old.{DIGEST}") == F.col(f"new.{DIGEST}"), "same").otherwise("changed"))
+        value = F.when(F.col("new").isNull(), F.col("old.label")).otherwise(F.col("new.label"))
+        found.append(short(before[table], "old").join(short(after[table], "new"), "row_key", "full").select(
             F.lit(table).alias("table_name"), "row_key", value.alias("row_value"), status.alias("status")))
     return reduce(DataFrame.unionByName, found)
 
@@ -64,7 +68,7 @@ def reload_catalog(lake: Lake, raw: DataFrame, last_location_id: int = 0, last_c
     """
     source = lake.layer("source")
     before = {t: source.read(t, schema) for t, schema in S.SOURCE_TABLES.items()}
-    loaded = TableStore(lake.spark, new_work_dir(lake.spark, "reload"))
+    loaded = TableStore(lake.spark, lake.new_folder("source/load"))
     catalog.load_catalog(raw, loaded)
     now = {t: loaded.read(t, schema) for t, schema in S.SOURCE_TABLES.items()}
     categories = keep_ids(now["categories"], before["categories"], "category_id", ["category_name"],
@@ -75,7 +79,8 @@ def reload_catalog(lake: Lake, raw: DataFrame, last_location_id: int = 0, last_c
     now["categories"] = categories
     now["locations"] = keep_ids(now["locations"], before["locations"], "location_id", ["product_id", "country", "city"],
                                 max(last_location_id, max_value(before["locations"], "location_id")))
-    after = {t: source.write(now[t], t, schema) for t, schema in S.SOURCE_TABLES.items()}
-    source.write(loaded.read("rejects", S.REJECTS), "rejects", S.REJECTS)
+    # Tables without generated ids stay as they were loaded.
+    lake.use_tables("source", loaded, ["users", "reviews", "rejects"])
+    after = now | {t: source.write(now[t], t, S.SOURCE_TABLES[t]) for t in ("categories", "products", "locations")}
     lake.publish()
     return differences(before, after)

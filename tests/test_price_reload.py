@@ -63,3 +63,18 @@ def test_reload_keeps_ids(spark):
         ("locations", "3"): ("Oslo", "removed"), ("locations", "8"): ("Bern", "new")}
     again = Lake(spark, lake.root).layer("source").read("products", S.PRODUCTS)
     assert dict(again.select("product_id", "category_id").collect()) == {"A": 2, "B": 2, "D": 4}
+
+
+def test_reload_writes_reviews_once(spark):
+    line = dict.fromkeys(S.CATALOG_ROWS.fieldNames()) | dict(
+        line_no=1, product_id="A", product_name="A", actual_price="5", user_id="U", user_name="U", review_id="R",
+        review_content="made up for the test")
+    lake = Lake(spark, new_work_dir(spark, "test-reload-once"))
+    found = reload.reload_catalog(lake, spark.createDataFrame([tuple(line.values())], S.CATALOG_ROWS))
+    assert ("reviews", "R", None, "new") in {tuple(r) for r in found.collect()}
+    again = Lake(spark, lake.root)
+    assert again.layer("source").read("reviews", S.REVIEWS).first()["review_content"] == line["review_content"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(lake.root)
+    folders = {r["path"].rsplit("/", 1)[0] for r in files.select("path").collect()}
+    assert len([f for f in folders if f.endswith("/reviews") or "/reviews/" in f]) == 1
+    assert again.tables["source/reviews"][0].endswith("/reviews")
