@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide import schemas as S
-from pricetide.session import new_work_dir
+from pricetide.operators.marks import flag_marked, marks
+from pricetide.session import new_work_dir, written
 
 # Read as NULL only when a field is empty and unquoted: no text equals this.
 _NULL_MARK = "\u0000\u0000null\u0000\u0000"
@@ -79,10 +80,11 @@ def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return found
 
 
-def _placed_lines(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The lines of the files: file, line (its number in the file, from 0), text, and flips.
+def _records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The records of the files below their headers: file, line (where it begins) and text.
 
-    `flips` counts the lines up to and without this one that hold an odd number of quotes.
+    Whole lines stay where they were read.  Quotes are counted without the texts, and only the lines of records that
+    span several are brought together.
     """
     path = new_work_dir(spark, "csv-lines")
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
@@ -94,30 +96,26 @@ def _placed_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     lines = spark.read.schema("file string, range long, place long, odd int, text string").parquet(path)
     earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range of a file.
-    ranges = (lines.groupBy("file", "range").agg(F.sum("odd").alias("n_odd"), F.count(F.lit(1)).alias("n_lines"))
-              .withColumns({"odd_before": F.coalesce(F.sum("n_odd").over(earlier), F.lit(0)),
-                            "lines_before": F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))}))
+    ranges = written(lines.groupBy("file", "range")
+                     .agg(F.sum("odd").alias("n_odd"), F.count(F.lit(1)).alias("n_lines"), F.min("place").alias("first"))
+                     .withColumns({"odd_before": F.coalesce(F.sum("n_odd").over(earlier), F.lit(0)),
+                                   "lines_before": F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))}), "csv-ranges")
     unclosed = ranges.groupBy("file").agg((F.sum("n_odd") % 2).alias("open")).filter("open = 1").limit(5).collect()
     if unclosed:
         raise ValueError(f"quotes are not closed in {', '.join(r['file'] for r in unclosed)}")
-    within = Window.partitionBy("file", "range").orderBy("place")
-    return (lines.withColumns({
-        "odd_here": F.sum("odd").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("odd"),
-        "line_here": F.row_number().over(within) - 1})
-        .join(ranges, ["file", "range"])
-        .select("file", (F.col("lines_before") + F.col("line_here")).alias("line"), "text", "odd",
-                (F.col("odd_before") + F.col("odd_here")).alias("flips")))
-
-
-def _records(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The records of the files below their headers: file, line (where it begins) and text."""
-    lines = _placed_lines(spark, files).filter("line > 0")
-    in_parts = (F.col("odd") == 1) | (F.col("flips") % 2 == 1)
+    before = Window.partitionBy("file", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.col("odd_before") + F.coalesce(F.sum("odd").over(before), F.lit(0))
     # The line that opens a record of several lines has an even number of flips before it, the others one more.
-    joined = (lines.filter(in_parts).groupBy("file", F.floor(F.col("flips") / 2).alias("record"))
+    in_parts = written(lines.select("file", "range", "place", "odd").join(F.broadcast(ranges), ["file", "range"])
+                       .withColumn("flips", flips).filter("odd = 1 or flips % 2 = 1")
+                       .select("place", F.floor(F.col("flips") / 2).alias("record")), "csv-parts")
+    placed = (flag_marked(lines, "place", marks(in_parts, "place"), "in_parts").join(F.broadcast(ranges), ["file", "range"])
+              .select("file", (F.col("lines_before") + F.col("place") - F.col("first")).alias("line"), "text", "place",
+                      "in_parts").filter("line > 0"))
+    joined = (placed.filter("in_parts").join(in_parts, "place").groupBy("file", "record")
               .agg(F.array_sort(F.collect_list(F.struct("line", "text"))).alias("parts"))
               .select("file", F.col("parts")[0]["line"].alias("line"), F.array_join("parts.text", "\n").alias("text")))
-    whole = lines.filter(~in_parts).select("file", "line", "text").unionByName(joined)
+    whole = placed.filter("not in_parts").select("file", "line", "text").unionByName(joined)
     return whole.withColumn("text", F.regexp_replace("text", r"\r\z", "")).filter("text <> ''")
 
 

@@ -40,6 +40,12 @@ def test_one_file_read_in_many_ranges(spark, tmp_path, line_end):
     assert [(r["n"], r["x"], r["y"]) for r in got] == rows
 
 
+def test_whole_lines_are_read_without_sorting_them(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b\n1,x\n2,"y\nz"\n')
+    plan = csv_files.read_csv(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "from_csv" in plan and "Window" not in plan
+
+
 def test_unclosed_quote_is_an_error(spark, tmp_path):
     (tmp_path / "1.csv").write_text('a,b\n1,"x\n2,y\n')
     with pytest.raises(ValueError, match="1.csv"):
