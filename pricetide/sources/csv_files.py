@@ -31,6 +31,7 @@ from pricetide.session import new_work_dir, written
 
 # Read as NULL only when a field is empty and unquoted: no text equals this.
 _NULL_MARK = "\u0000\u0000null\u0000\u0000"
+FILE_RECORDS = 50_000
 _NEEDS_QUOTES = r'(?U)[",\r\n]|^\s|\s$'
 
 
@@ -46,8 +47,11 @@ def encode_field(c: Column, quote_all: bool = False) -> Column:
 
 def write_csv(df: DataFrame, path: str, columns: list[str], order: str,
               files: int | None = None, quote_all: bool = False) -> None:
-    """Write `columns` of `df` as CSV files with a header, records in `order` order."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Write `columns` of `df` as CSV files with a header, records in `order` order.
+
+    Unless `files` sets their number, there are enough for about 50,000 records in each.
+    """
+    n = files or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-df.count() // FILE_RECORDS))
     header = ",".join(columns)
     record = F.concat_ws(",", *[encode_field(F.col(c), quote_all) for c in columns])
     first_in_file = (F.monotonically_increasing_id()

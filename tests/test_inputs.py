@@ -46,6 +46,13 @@ def test_whole_lines_are_read_without_sorting_them(spark, tmp_path):
     assert "from_csv" in plan and "Window" not in plan
 
 
+def test_more_records_are_written_to_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_RECORDS", 10, raising=False)
+    csv_files.write_csv(spark.range(500), str(tmp_path / "out"), ["id"], "id")
+    assert max(len(f.read_text().splitlines()) for f in (tmp_path / "out").glob("part-*")) < 100
+    assert len([*(tmp_path / "out").glob("part-*")]) > 40
+
+
 def test_unclosed_quote_is_an_error(spark, tmp_path):
     (tmp_path / "1.csv").write_text('a,b\n1,"x\n2,y\n')
     with pytest.raises(ValueError, match="1.csv"):
